@@ -1,0 +1,136 @@
+"""Spark's seeded per-partition sampler, reproduced row by row.
+
+``DataFrame.randomSplit`` and ``rand(seed)`` draw from an xorshift generator
+seeded with ``seed + partition index`` and advance it once per row.  The
+xorshift step is linear over GF(2), so the state after ``n`` steps is a
+64x64 bit matrix power applied to the seed state.  Precomputing the matrices
+for ``A^(2^j)`` lets every row compute its own draw from its position alone,
+with no sequential pass: the reproduction runs fully in parallel.
+"""
+
+import numpy as np
+
+_M32 = 0xFFFFFFFF
+_M64 = 0xFFFFFFFFFFFFFFFF
+# Seed of Scala's MurmurHash3 for arrays (MurmurHash3.arraySeed).
+_ARRAY_SEED = 0x3C074A61
+
+
+def _rotl32(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _M32
+
+
+def _scramble(k: int) -> int:
+    k = (k * 0xCC9E2D51) & _M32
+    k = _rotl32(k, 15)
+    return (k * 0x1B873593) & _M32
+
+
+def murmur3_bytes(data: bytes, seed: int) -> int:
+    """32-bit MurmurHash3 (x86 variant) of ``data``, as an unsigned int."""
+    h = seed & _M32
+    n = len(data) - len(data) % 4
+    for i in range(0, n, 4):
+        h ^= _scramble(int.from_bytes(data[i : i + 4], "little"))
+        h = _rotl32(h, 13)
+        h = (h * 5 + 0xE6546B64) & _M32
+    tail = data[n:]
+    if tail:
+        h ^= _scramble(int.from_bytes(tail, "little"))
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _M32
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _M32
+    h ^= h >> 16
+    return h
+
+
+def initial_state(seed: int) -> int:
+    """The generator's 64-bit state for a given long seed."""
+    raw = (seed & _M64).to_bytes(8, "big")
+    low = murmur3_bytes(raw, _ARRAY_SEED)
+    high = murmur3_bytes(raw, low)
+    return (high << 32) | low
+
+
+def _step(s: int) -> int:
+    s ^= (s << 21) & _M64
+    s ^= s >> 35
+    s ^= (s << 4) & _M64
+    return s
+
+
+def _step_np(v: np.ndarray) -> np.ndarray:
+    v = v ^ (v << np.uint64(21))
+    v = v ^ (v >> np.uint64(35))
+    return v ^ (v << np.uint64(4))
+
+
+def _apply(cols: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Apply the bit matrix with the given 64 column images to each state in ``v``."""
+    out = np.zeros_like(v)
+    for i in range(64):
+        bit = (v >> np.uint64(i)) & np.uint64(1)
+        out ^= cols[i] * bit
+    return out
+
+
+def _power_tables(bits: int) -> list[np.ndarray]:
+    """Column images of A^(2^j) for j < bits, A being one generator step."""
+    first = np.array([_step(1 << i) for i in range(64)], dtype=np.uint64)
+    tables = [first]
+    for _ in range(1, bits):
+        prev = tables[-1]
+        tables.append(_apply(prev, prev.copy()))
+    return tables
+
+
+_TABLES: list[np.ndarray] = []
+
+
+def _tables(bits: int) -> list[np.ndarray]:
+    global _TABLES
+    if len(_TABLES) < bits:
+        _TABLES = _power_tables(bits)
+    return _TABLES
+
+
+def advance(state: int, steps: np.ndarray) -> np.ndarray:
+    """States after ``steps`` generator steps from ``state``, for each entry."""
+    steps = np.asarray(steps, dtype=np.uint64)
+    if steps.size == 0:
+        return steps.copy()
+    bits = max(int(steps.max()).bit_length(), 1)
+    tables = _tables(bits)
+    v = np.full(steps.shape, state, dtype=np.uint64)
+    for j in range(bits):
+        sel = ((steps >> np.uint64(j)) & np.uint64(1)).astype(bool)
+        if sel.any():
+            v[sel] = _apply(tables[j], v[sel])
+    return v
+
+
+def uniform_at(seed: int, positions: np.ndarray) -> np.ndarray:
+    """The double Spark's generator for ``seed`` returns as its draw number ``position``.
+
+    A draw takes two 32-bit outputs: 26 bits from step ``2p+1`` and 27 bits
+    from step ``2p+2``, combined as in ``java.util.Random.nextDouble``.
+    """
+    positions = np.asarray(positions, dtype=np.uint64)
+    s1 = advance(initial_state(seed), positions * np.uint64(2) + np.uint64(1))
+    s2 = _step_np(s1)
+    a = s1 & np.uint64((1 << 26) - 1)
+    b = s2 & np.uint64((1 << 27) - 1)
+    return ((a << np.uint64(27)) + b).astype(np.float64) * (2.0**-53)
+
+
+def cumulative_bounds(weights) -> list[float]:
+    """Split bounds as ``randomSplit`` computes them, in the same float steps."""
+    total = 0.0
+    for w in weights:
+        total += w
+    bounds = [0.0]
+    for w in weights:
+        bounds.append(bounds[-1] + w / total)
+    return bounds

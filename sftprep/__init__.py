@@ -7,6 +7,10 @@ step is a ``Column`` or ``DataFrame`` function that composes with
 ``DataFrame.transform``; only the sinks and the batch job run actions.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from sftprep.schema import (
     END_MARKER,
     FIELDS,
@@ -30,3 +34,7 @@ __all__ = [
     "SPLIT_WEIGHTS",
     "SPLITS",
 ]
+
+# Python functions that run in tasks (Pandas UDFs) are shipped by value, so
+# executors need only pandas and numpy, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -55,3 +55,23 @@ def dropped_records(df: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFrame
             F.when(F.col("reason") == "too_long", output_len).cast("int"),
         )
     )
+
+
+STAGES = ("loaded", "cleaned", "filtered")
+
+
+def stage_counts(df: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFrame:
+    """Rows loaded, left after cleaning and left after the length filter, in one pass."""
+    counts = stage_flags(df, max_len).agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_if("cleaned").alias("cleaned"),
+        F.count_if("kept").alias("filtered"),
+    )
+    return unpivot_stages(counts)
+
+
+def unpivot_stages(counts: DataFrame) -> DataFrame:
+    """One row per stage from a one-row frame with a column per stage."""
+    return counts.select(
+        F.inline(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in STAGES]))
+    )

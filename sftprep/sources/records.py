@@ -25,13 +25,16 @@ from sftprep.schema import FIELDS, RAW_RECORD
 RECORD_ARRAY = T.ArrayType(RAW_RECORD)
 # The same records with each field kept as a variant, which remembers its JSON type.
 TYPED_RECORD_ARRAY = "array<struct<instruction:variant,input:variant,output:variant>>"
-_NULL_RECORD = F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
+
+
+def _null_record() -> Column:
+    return F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
 
 
 def parse_records(content: Column) -> Column:
     """Array of record structs from one file's text; unparsable gives one all-null record."""
     parsed = F.from_json(content, RECORD_ARRAY)
-    return F.when(parsed.isNull(), _NULL_RECORD).otherwise(parsed)
+    return F.when(parsed.isNull(), _null_record()).otherwise(parsed)
 
 
 def records_from_files(files: DataFrame, content: str = "content", keep=("file_path",)) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Spreading CPU-heavy per-row work over every core."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
+
+    A large input already arrives in many splits and passes through as it
+    is; a small table stored in a few row groups would otherwise run its
+    text processing in a few tasks.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -1,0 +1,133 @@
+"""The batch job: landed JSON records in; report, quarantine and three splits out.
+
+    read -> clean -> measure -> keep output_len <= 400 -> render
+         -> statistics report (eda_stats)
+         -> split 80/10/10 -> train, validation, test (Parquet)
+
+The measured records are persisted once and every output is taken from
+them, so the input is read and parsed a single time.  Row counts per stage
+come from the same persisted rows.
+"""
+
+import logging
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sftprep.functions.prompts import render_prompt
+from sftprep.functions.text import is_filled, trim_spaces, word_count
+from sftprep.operators import splits as split_ops
+from sftprep.operators import stats
+from sftprep.schema import FIELDS, MAX_OUTPUT_WORDS, SEED, SPLIT_WEIGHTS, SPLITS
+from sftprep.sources import outputs
+from sftprep.sources import records as rec
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class JobResult:
+    output: str
+    stages: dict = field(default_factory=dict)
+    splits: dict = field(default_factory=dict)
+
+
+def landed_files(spark: SparkSession, path: str, input_format: str = "json") -> DataFrame:
+    """Landed files as (file_path, content): JSON files, or a Parquet table of them."""
+    if input_format == "json":
+        return rec.read_files(spark, path)
+    if input_format == "record-table":
+        return spark.read.parquet(path).select("file_path", "content")
+    raise ValueError(f"unknown input format {input_format!r}")
+
+
+def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFrame:
+    """Every record read, cleaned and measured, with ``drop_reason`` null when kept.
+
+    ``file_reason`` says why the record's file is not one array of objects.
+    """
+    raw = files.select(
+        "file_path",
+        rec.file_shape(F.col("content")).alias("file_reason"),
+        F.inline(rec.parse_records(F.col("content"))),
+    )
+    blank_instruction = ~is_filled("instruction")
+    blank_output = ~is_filled("output")
+    cleaned = raw.select(
+        "file_path",
+        "file_reason",
+        blank_instruction.alias("_bi"),
+        blank_output.alias("_bo"),
+        *[trim_spaces(c).alias(c) for c in ("instruction", "output")],
+        F.coalesce(trim_spaces("input"), F.lit("")).alias("input"),
+    )
+    measured = cleaned.withColumns({f"{c}_len": word_count(c) for c in FIELDS})
+    reason = (
+        F.when(F.col("_bi"), F.lit("blank_instruction"))
+        .when(F.col("_bo"), F.lit("blank_output"))
+        .when(F.col("output_len") > F.lit(max_len), F.lit("too_long"))
+    )
+    return measured.withColumn("drop_reason", reason).drop("_bi", "_bo")
+
+
+def prepare_dataset(
+    spark: SparkSession,
+    input: str,
+    output: str,
+    input_format: str = "json",
+    split_method: str = "random",
+    weights=SPLIT_WEIGHTS,
+    seed: int = SEED,
+    max_len: int = MAX_OUTPUT_WORDS,
+    min_partitions: int | None = None,
+) -> JobResult:
+    """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
+    output = output.rstrip("/")
+    files = landed_files(spark, input, input_format)
+    if min_partitions:
+        files = files.repartition(min_partitions)
+    measured = measure_records(files, max_len).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = measured.agg(
+            F.count(F.lit(1)).alias("loaded"),
+            F.count_if(~F.col("drop_reason").isin("blank_instruction", "blank_output")
+                       | F.col("drop_reason").isNull()).alias("cleaned"),
+            F.count_if(F.col("drop_reason").isNull()).alias("filtered"),
+        ).first()
+        stages = counts.asDict()
+        log.info("records loaded: %(loaded)d, after cleaning: %(cleaned)d, after length filter: %(filtered)d", stages)
+        print(f"records loaded: {stages['loaded']}")
+        print(f"records after cleaning: {stages['cleaned']}")
+        print(f"records after length filter (output_len <= {max_len}): {stages['filtered']}")
+
+        kept = measured.where(F.col("drop_reason").isNull()).withColumn("text", render_prompt())
+        outputs.write_report(stats.eda_report(kept), output)
+
+        (
+            measured.where(F.col("drop_reason").isNotNull())
+            .select("file_path", F.col("drop_reason").alias("reason"), *FIELDS,
+                    F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"))
+            .write.mode("overwrite").parquet(f"{output}/dropped")
+        )
+        (
+            measured.where(F.col("file_reason").isNotNull())
+            .select("file_path", F.col("file_reason").alias("reason"))
+            .distinct()
+            .write.mode("overwrite").parquet(f"{output}/rejected_files")
+        )
+
+        if split_method == "random":
+            assigned = split_ops.assign_splits_random(kept, weights=weights, seed=seed)
+        elif split_method == "content-hash":
+            assigned = split_ops.assign_splits_content_hash(kept, weights=weights, seed=seed)
+        else:
+            raise ValueError(f"unknown split method {split_method!r}")
+        outputs.write_splits(assigned, output)
+    finally:
+        measured.unpersist()
+    sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}
+    for n in SPLITS:
+        print(f"{n} size: {sizes[n]}")
+    return JobResult(output=output, stages=stages, splits=sizes)

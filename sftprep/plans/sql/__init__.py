@@ -19,24 +19,32 @@ def _needs(text: str) -> list[str]:
     return []
 
 
-def load(name: str) -> str:
-    """The complete statement for ``name``, with its common table expressions."""
+def compose(body: str, needs=()) -> str:
+    """``body`` preceded by the named files, and what they use, as common table expressions."""
     order: list[str] = []
 
     def visit(n: str) -> None:
         for dep in _needs(_text(n)):
             if dep not in order:
                 visit(dep)
-                order.append(dep)
+        if n not in order:
+            order.append(n)
 
-    visit(name)
-    body = _text(name).strip().rstrip(";")
+    for n in needs:
+        visit(n)
+    body = body.strip().rstrip(";")
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_text(n).strip().rstrip(';')}\n)" for n in order)
     return f"WITH {ctes}\n{body}"
 
 
+def load(name: str) -> str:
+    """The complete statement for ``name``, with its common table expressions."""
+    text = _text(name)
+    return compose(text, _needs(text))
+
+
 def available() -> list[str]:
     return sorted(
         p.name[: -len(".sql")]

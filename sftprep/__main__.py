@@ -6,7 +6,7 @@ from sftprep.plans.pipeline import prepare_dataset
 from sftprep.session import build_session
 
 
-def main(argv=None) -> int:
+def parse_args(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="sftprep", description="Prepare an instruction-tuning dataset.")
     p.add_argument("--input", required=True, help="landed JSON files (folder or glob), or a Parquet table of them")
     p.add_argument("--output", required=True, help="output folder; earlier output there is replaced")
@@ -14,7 +14,11 @@ def main(argv=None) -> int:
     p.add_argument("--split", choices=("random", "content-hash"), default="random")
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--max-output-words", type=int, default=400)
-    args = p.parse_args(argv)
+    return p.parse_args(argv)
+
+
+def main(argv=None) -> int:
+    args = parse_args(argv)
     spark = build_session()
     try:
         prepare_dataset(

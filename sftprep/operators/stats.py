@@ -119,55 +119,84 @@ def _as_text(c):
     return F.col(c).cast("string")
 
 
+def _exact_moments(cols):
+    """Per-group count, exact integer sums of values and squares, min and max."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in cols:
+        v = F.col(c).cast("long")
+        aggs += [
+            F.sum(v).cast("decimal(38,0)").alias(f"{c}__sum"),
+            F.sum(v * v).cast("decimal(38,0)").alias(f"{c}__sumsq"),
+            F.min(c).alias(f"{c}__min"),
+            F.max(c).alias(f"{c}__max"),
+        ]
+    return aggs
+
+
+def _summary_from_moments(cols):
+    """Count, mean, sample stddev, min and max folded from per-group moments.
+
+    Sums are exact integers, so ``n * sumsq - sum^2`` is exact and the sample
+    variance carries only the final division's rounding.
+    """
+    n = F.sum("n").cast("decimal(38,0)")
+    out = [F.sum("n").alias("count")]
+    for c in cols:
+        total = F.sum(f"{c}__sum")
+        squares = F.sum(f"{c}__sumsq")
+        numerator = (n * squares - total * total).cast("double")
+        nd = n.cast("double")
+        out += [
+            (total.cast("double") / nd).alias(f"{c}__mean"),
+            F.when(n > 1, F.sqrt(F.greatest(numerator, F.lit(0.0)) / (nd * (nd - 1)))).alias(f"{c}__stddev"),
+            F.min(f"{c}__min").alias(f"{c}__min"),
+            F.max(f"{c}__max").alias(f"{c}__max"),
+        ]
+    return out
+
+
 def eda_report(df: DataFrame, col: str = "instruction_len", width: int = 10) -> DataFrame:
     """The statistics document: length summaries, histogram, input presence.
 
     One row with ``instruction_len_describe`` (a map from each summary column
     to a map from row position to the value as text),
     ``instruction_len_histogram`` (ascending by bucket) and
-    ``input_presence`` (ordered by class).  The three profiles come from one
-    scan through grouping sets.
+    ``input_presence`` (ordered by class).
+
+    The examples are scanned once.  A partial-aggregated group-by on the
+    bucket keeps exact moments and the with-context count per bucket; one
+    final global aggregate over those few rows folds all three profiles.
     """
-    lengths = df.select(
-        *LENGTHS,
-        bucket_of(col, width).alias("bucket"),
-        has_input().alias("has_input"),
+    groups = df.groupBy(bucket_of(col, width).alias("bucket")).agg(
+        *_exact_moments(LENGTHS), F.count_if(F.col("input_len") > 0).alias("n_with_input")
+    )
+    folded = groups.agg(
+        *_summary_from_moments(LENGTHS),
+        F.sort_array(F.collect_list(F.struct("bucket", F.col("n").alias("count")))).alias("instruction_len_histogram"),
+        F.sum("n_with_input").alias("_with"),
     )
-    grouped = lengths.groupingSets(
-        [[], ["bucket"], ["has_input"]], "bucket", "has_input"
-    ).agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("count"), *_summary_aggs(LENGTHS))
-    # grouping_id bits: bucket is the high bit, has_input the low bit.
-    summary = grouped.where(F.col("gid") == 3)
-    buckets = grouped.where(F.col("gid") == 1).select(F.struct("bucket", "count").alias("e"))
-    presence = grouped.where(F.col("gid") == 2).select(F.struct("has_input", "count").alias("e"))
-
     positions = [F.lit(str(i)) for i in range(len(SUMMARIES))]
 
     def by_position(values):
         return F.map_from_arrays(F.array(*positions), F.array(*values))
 
+    def column_values(c):
+        count = F.coalesce(F.col("count"), F.lit(0)).cast("string")
+        return [count] + [_as_text(f"{c}__{s}") for s in SUMMARIES[1:]]
+
     describe = F.create_map(
         F.lit("summary"),
         by_position([F.lit(s) for s in SUMMARIES]),
-        *[
-            x
-            for c in LENGTHS
-            for x in (
-                F.lit(c),
-                by_position([_as_text(f"{c}__{s}") for s in SUMMARIES]),
-            )
-        ],
+        *[x for c in LENGTHS for x in (F.lit(c), by_position(column_values(c)))],
     )
-    hist = buckets.agg(F.sort_array(F.collect_list("e")).alias("instruction_len_histogram"))
-    pres = presence.agg(F.sort_array(F.collect_list("e")).alias("input_presence"))
-    # A keyed aggregate yields no row for no input, so the summary is joined
-    # to a one-row frame; missing counts then read 0 and the rest null.
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    summary = one.join(summary, F.lit(True), "left").withColumns(
-        {f"{c}__count": F.coalesce(F.col(f"{c}__count"), F.lit(0)) for c in LENGTHS}
+    total = F.coalesce(F.col("count"), F.lit(0))
+    with_input = F.coalesce(F.col("_with"), F.lit(0))
+    classes = F.array(
+        F.struct(F.lit("false").alias("has_input"), (total - with_input).alias("count")),
+        F.struct(F.lit("true").alias("has_input"), with_input.alias("count")),
     )
-    return (
-        summary.select(describe.alias("instruction_len_describe"))
-        .crossJoin(hist)
-        .crossJoin(pres)
+    return folded.select(
+        describe.alias("instruction_len_describe"),
+        "instruction_len_histogram",
+        F.filter(classes, lambda e: e["count"] > 0).alias("input_presence"),
     )

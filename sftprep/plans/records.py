@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import inference_prompt as _inference_prompt
 from sftprep.functions.prompts import render_prompt as _render_prompt
 from sftprep.operators import clean, measure, prepare
@@ -21,13 +22,21 @@ PREPARED_COLUMNS = (
 )
 
 
-def records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "instruction_records")
+def records(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """``instruction_records``, optionally narrowed to ``columns`` and spread over every core.
+
+    Narrowing first keeps the spreading shuffle to the columns the job reads.
+    """
+    table = read_table(spark, root, "instruction_records")
+    if columns is None:
+        return table
+    return spread(table.select(*columns))
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
     """Prepared examples with their record id, in the prepared column order."""
-    return prepare.prepare_records(records(spark, root)).select(*PREPARED_COLUMNS)
+    rows = records(spark, root, ("record_id", "instruction", "input", "output"))
+    return prepare.prepare_records(rows).select(*PREPARED_COLUMNS)
 
 
 def require_text(spark: SparkSession, root: str) -> DataFrame:
@@ -47,13 +56,14 @@ def clean_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_lengths(spark: SparkSession, root: str) -> DataFrame:
-    return measure.with_lengths(records(spark, root)).select(
+    return measure.with_lengths(records(spark, root, ("record_id", "instruction", "input", "output"))).select(
         "record_id", "instruction_len", "input_len", "output_len"
     )
 
 
 def limit_length(spark: SparkSession, root: str) -> DataFrame:
-    return measure.limit_length(measure.with_lengths(records(spark, root), cols=("output",))).select(
+    rows = records(spark, root, ("record_id", "output"))
+    return measure.limit_length(measure.with_lengths(rows, cols=("output",))).select(
         "record_id", "output_len"
     )
 
@@ -77,7 +87,8 @@ def inference_prompt(spark: SparkSession, root: str) -> DataFrame:
 def dropped_records(spark: SparkSession, root: str) -> DataFrame:
     """Dropped records and reasons, written as a quarantine table and read back."""
     path = work_dir(spark, "dropped_records")
-    prepare.dropped_records(records(spark, root)).select("record_id", "reason", "output_len").write.parquet(path)
+    rows = records(spark, root, ("record_id", "instruction", "output"))
+    prepare.dropped_records(rows).select("record_id", "reason", "output_len").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -89,7 +100,7 @@ def preview_example(spark: SparkSession, root: str, chars: int = 300) -> DataFra
 
 def stage_counts_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered, cleaned and kept per source; one partial-aggregated pass."""
-    flags = prepare.stage_flags(records(spark, root).select("source", "instruction", "output"))
+    flags = prepare.stage_flags(records(spark, root, ("source", "instruction", "output")))
     return flags.groupBy("source").agg(
         F.count(F.lit(1)).alias("loaded"),
         F.count_if("cleaned").alias("cleaned"),

@@ -1,0 +1,96 @@
+"""The batch job end to end: layout, column order, types, reruns, report."""
+
+import glob
+import json
+import os
+import tempfile
+from collections import Counter
+
+import pytest
+
+from sftprep.__main__ import parse_args
+from sftprep.plans import pipeline
+from sftprep.plans.records import prepared
+from sftprep.schema import OUTPUT_COLUMNS
+from sftprep.sources import outputs
+from sftprep.sources.tables import table_path
+from tests.compare import data_dir, duck, rows_of_sql
+
+from sftprep.plans import sql as reference_sql
+
+TYPES = ["string"] * 4 + ["int"] * 3
+
+
+@pytest.fixture(scope="module")
+def job(spark):
+    out = tempfile.mkdtemp(prefix="sftprep-job-") + "/out/"
+    source = table_path(data_dir("sf0.01"), "record_files")
+    first = pipeline.prepare_dataset(spark, source, out, input_format="record-table")
+    second = pipeline.prepare_dataset(spark, source, out, input_format="record-table")
+    return out.rstrip("/"), first, second
+
+
+def test_layout_and_schema(spark, job):
+    out, _, _ = job
+    assert {"train", "validation", "test", "eda_stats", "dropped", "rejected_files"} <= set(os.listdir(out))
+    for split in ("train", "validation", "test"):
+        schema = spark.read.parquet(f"{out}/{split}").schema
+        assert [f.name for f in schema.fields] == list(OUTPUT_COLUMNS)
+        assert [f.dataType.simpleString() for f in schema.fields] == TYPES
+
+
+def test_rerun_replaces_output(spark, job):
+    out, first, second = job
+    assert first.stages == second.stages and first.splits == second.splits
+    rows = outputs.read_splits(spark, out).count()
+    assert rows == first.stages["filtered"] == sum(second.splits.values())
+
+
+def test_written_rows_are_the_prepared_records(spark, job):
+    out, _, _ = job
+    con = duck(data_dir("sf0.01"))
+    want = Counter(rows_of_sql(con, reference_sql.compose(
+        "SELECT instruction, input, output, text, instruction_len, input_len, output_len FROM _file_prepared",
+        ["_file_prepared"])))
+    got = Counter(tuple(r) for r in outputs.read_splits(spark, out).drop("split").collect())
+    assert got == want
+
+
+def test_split_sizes_within_bounds(job):
+    _, result, _ = job
+    n = result.stages["filtered"]
+    for name, w in (("train", 0.8), ("validation", 0.1), ("test", 0.1)):
+        assert abs(result.splits[name] - n * w) <= 5 * (n * w * (1 - w)) ** 0.5 + 1
+
+
+def test_stage_counts_are_monotone(job):
+    _, result, _ = job
+    s = result.stages
+    assert s["loaded"] >= s["cleaned"] >= s["filtered"] > 0
+
+
+def test_report_is_one_json_line(spark, job):
+    out, result, _ = job
+    parts = [p for p in glob.glob(f"{out}/eda_stats/part-*")]
+    lines = [line for p in parts for line in open(p, encoding="utf-8") if line.strip()]
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    assert set(doc) == {"instruction_len_describe", "instruction_len_histogram", "input_presence"}
+    assert doc["instruction_len_describe"]["instruction_len"]["0"] == str(result.stages["filtered"])
+    assert sum(b["count"] for b in doc["instruction_len_histogram"]) == result.stages["filtered"]
+    assert [p["has_input"] for p in doc["input_presence"]] == sorted(p["has_input"] for p in doc["input_presence"])
+
+
+def test_empty_split_is_written_with_schema(spark):
+    out = tempfile.mkdtemp(prefix="sftprep-empty-")
+    rows = prepared(spark, data_dir("sf0.001")).withColumn("split", __import__("pyspark.sql.functions").sql.functions.lit("train"))
+    outputs.write_splits(rows, out)
+    empty = spark.read.parquet(f"{out}/test")
+    assert empty.count() == 0 and empty.columns == list(OUTPUT_COLUMNS)
+
+
+def test_command_line_requires_both_paths():
+    args = parse_args(["--input", "in/", "--output", "out/"])
+    assert args.input == "in/" and args.output == "out/"
+    with pytest.raises(SystemExit):
+        parse_args(["--input", "x"])

@@ -18,6 +18,24 @@ def limit_length(df: DataFrame, col: str = "output_len", max_len: int = MAX_OUTP
     return df.where(F.col(col) <= F.lit(max_len))
 
 
+def with_lengths_within(
+    df: DataFrame, max_len: int = MAX_OUTPUT_WORDS, cols=FIELDS, col: str = "output_len"
+) -> DataFrame:
+    """``with_lengths`` then ``limit_length``, with each count computed once.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, so the separate steps count the response's words twice.
+    Here one projection computes the lengths and emits the row through
+    ``inline`` of a zero- or one-element array; subexpression elimination
+    then shares the count between the test and the output, and the whole
+    step stays in one generated stage.
+    """
+    lengths = {f"{c}_len": word_count(c) for c in cols}
+    row = F.struct(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in lengths.items()])
+    keep = lengths[col] <= F.lit(max_len)
+    return df.select(F.inline(F.when(keep, F.array(row)).otherwise(F.array())))
+
+
 def with_text(df: DataFrame, **templates) -> DataFrame:
     """Add ``text``, the rendered prompt of the row's three fields."""
     return df.withColumn("text", render_prompt(**templates))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sftprep.functions.text import is_filled, word_count
 from sftprep.operators.clean import clean_records
-from sftprep.operators.measure import limit_length, with_lengths, with_text
+from sftprep.operators.measure import with_lengths_within, with_text
 from sftprep.schema import MAX_OUTPUT_WORDS
 
 
@@ -17,8 +17,7 @@ def prepare_records(df: DataFrame, max_len: int = MAX_OUTPUT_WORDS, **templates)
     """
     return (
         df.transform(clean_records)
-        .transform(with_lengths)
-        .transform(limit_length, max_len=max_len)
+        .transform(with_lengths_within, max_len=max_len)
         .transform(with_text, **templates)
     )
 

@@ -37,11 +37,12 @@ def byte_token_columns(text, vocab: ByteVocab, max_len: int | None = MAX_SEQ_LEN
         return {"input_ids": ids, "n_tokens": F.size(ids), "truncated": F.lit(False), "full_tokens": full}
     widest = max([len(p) for p in vocab.specials] + [1])
     ids = F.slice(encode_bytes(F.substring(text, 1, max_len * widest), vocab), 1, max_len)
-    present = text.isNotNull()
+    # The capped length follows from the full length, so jobs that only
+    # count tokens never build the id arrays.
     return {
         "input_ids": ids,
-        "n_tokens": F.when(present, F.size(ids)),
-        "truncated": F.when(present, full > F.lit(max_len)),
+        "n_tokens": F.when(full.isNotNull(), F.least(full, F.lit(max_len))),
+        "truncated": full > F.lit(max_len),
         "full_tokens": full,
     }
 

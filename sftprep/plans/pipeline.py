@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import render_prompt
 from sftprep.functions.text import is_filled, trim_spaces, word_count
 from sftprep.operators import splits as split_ops
@@ -85,9 +86,7 @@ def prepare_dataset(
 ) -> JobResult:
     """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
     output = output.rstrip("/")
-    files = landed_files(spark, input, input_format)
-    if min_partitions:
-        files = files.repartition(min_partitions)
+    files = spread(landed_files(spark, input, input_format), min_partitions)
     measured = measure_records(files, max_len).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = measured.agg(

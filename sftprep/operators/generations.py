@@ -35,19 +35,28 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
 def generation_outcomes(df: DataFrame, vocab: ByteVocab, end_marker: str = END_MARKER) -> DataFrame:
     """Per model: completions, failed, ended with the marker, stopped at the cap, other, mean new ids."""
     end_id = vocab.special_id(end_marker)
-    gens = one_per_key(df.select("generation_id", "model", "max_new_tokens", "prompt_ids", "output_ids"),
-                       "generation_id")
-    fresh = gens.withColumn("_new", new_ids())
+    fresh = df.withColumn("_new", new_ids())
     failed = F.col("output_ids").isNull()
     ended = ~failed & F.array_contains("_new", end_id)
     capped = ~failed & ~F.array_contains("_new", end_id) & (F.size("_new") >= F.col("max_new_tokens"))
-    return fresh.groupBy("model").agg(
+    # Classify each logged row first, so that removing repeated log rows
+    # shuffles a few scalars per completion rather than its token arrays.
+    outcomes = fresh.select(
+        "generation_id",
+        "model",
+        failed.alias("failed"),
+        ended.alias("ended"),
+        capped.alias("capped"),
+        F.when(~failed, F.size("_new")).alias("n_new"),
+    )
+    once = one_per_key(outcomes, "generation_id")
+    return once.groupBy("model").agg(
         F.count(F.lit(1)).alias("generations"),
-        F.count_if(failed).alias("failed"),
-        F.count_if(ended).alias("ended"),
-        F.count_if(capped).alias("capped"),
-        F.count_if(~failed & ~ended & ~capped).alias("other"),
-        F.avg(F.when(~failed, F.size("_new"))).alias("mean_new_tokens"),
+        F.count_if("failed").alias("failed"),
+        F.count_if("ended").alias("ended"),
+        F.count_if("capped").alias("capped"),
+        F.count_if(~F.col("failed") & ~F.col("ended") & ~F.col("capped")).alias("other"),
+        F.avg("n_new").alias("mean_new_tokens"),
     )
 
 

@@ -131,11 +131,23 @@ def training_examples(df: DataFrame, end_marker: str = END_MARKER, split: str |
 def cross_split_duplicates(df: DataFrame, cols=FIELDS) -> DataFrame:
     """Examples, equal in every field, found in more than one split.
 
-    The set of splits per example holds at most one entry per split name, so
-    partial aggregation keeps a hot example to one small row per task.
+    The first pass shuffles only a 16-byte digest of each example and its
+    split, not the text: the set of splits per digest holds at most one entry
+    per split name, so a hot example stays one small row per task.  Only
+    examples whose digest spans several splits are then regrouped on their
+    exact text, so a digest collision can never merge different examples.
     """
+    digest = F.unhex(F.md5(content_key(cols)))
+    keyed = df.select(*cols, "split", digest.alias("_digest"))
+    leaking = (
+        keyed.groupBy("_digest")
+        .agg(F.count_distinct("split").alias("_n"))
+        .where(F.col("_n") > F.lit(1))
+        .select("_digest")
+    )
+    candidates = keyed.join(leaking, "_digest", "left_semi")
     return (
-        df.groupBy(*cols)
+        candidates.groupBy(*cols)
         .agg(F.sort_array(F.collect_set("split")).alias("splits"), F.count(F.lit(1)).alias("rows"))
         .where(F.size("splits") > F.lit(1))
     )

@@ -23,6 +23,16 @@ def decode_generations(df: DataFrame, vocab: ByteVocab) -> DataFrame:
     ).drop("_new")
 
 
+def decode_generations_with(df: DataFrame, tokenizer_json) -> DataFrame:
+    """``decode_generations`` with a caller-supplied serialized tokenizer instead of a byte vocabulary."""
+    from sftprep.operators.tokenize import model_decode_column
+
+    fresh = df.withColumn("_new", new_ids())
+    return fresh.withColumns(
+        {"n_new_tokens": F.size("_new"), "response": model_decode_column(F.col("_new"), tokenizer_json)}
+    ).drop("_new")
+
+
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` where rows sharing it are copies.
 

@@ -44,3 +44,14 @@ def with_text(df: DataFrame, **templates) -> DataFrame:
 def select_output(df: DataFrame, keep=()) -> DataFrame:
     """Project to the seven written columns, in order, after any ``keep`` columns."""
     return df.select(*keep, *OUTPUT_COLUMNS)
+
+
+def preview(df: DataFrame, col: str = "text", n: int = 1, chars: int = 300, order_by=("record_id",),
+            keep=("record_id",)) -> DataFrame:
+    """The first ``chars`` characters of ``col`` for the first ``n`` rows in ``order_by`` order.
+
+    A top-``n`` of the ordering: each task keeps its own first ``n`` rows
+    and only those are merged, so the whole table is never sorted.
+    """
+    first = df.orderBy(*order_by).limit(n)
+    return first.select(*[k for k in keep if k in df.columns], F.substring(col, 1, chars).alias("preview"))

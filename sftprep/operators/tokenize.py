@@ -26,21 +26,18 @@ TOKEN_COLUMNS = ("input_ids", "n_tokens", "truncated")
 def byte_token_columns(text, vocab: ByteVocab, max_len: int | None = MAX_SEQ_LEN) -> dict:
     """``input_ids`` (first ``max_len`` ids), ``n_tokens``, ``truncated`` and ``full_tokens``.
 
-    Only a prefix long enough to yield ``max_len`` ids is encoded: no id
-    spans more characters than the longest special piece.  The full length
-    is counted without building the array.  Null text gives nulls.
+    The whole text is encoded and the ids are then capped.  The full length
+    is counted without building the array, and the capped length follows
+    from it, so jobs that only count tokens never build id arrays.  Null
+    text gives nulls.
     """
     text = _col(text)
     full = encoded_length(text, vocab)
     if max_len is None:
         ids = encode_bytes(text, vocab)
         return {"input_ids": ids, "n_tokens": F.size(ids), "truncated": F.lit(False), "full_tokens": full}
-    widest = max([len(p) for p in vocab.specials] + [1])
-    ids = F.slice(encode_bytes(F.substring(text, 1, max_len * widest), vocab), 1, max_len)
-    # The capped length follows from the full length, so jobs that only
-    # count tokens never build the id arrays.
     return {
-        "input_ids": ids,
+        "input_ids": F.slice(encode_bytes(text, vocab), 1, max_len),
         "n_tokens": F.when(full.isNotNull(), F.least(full, F.lit(max_len))),
         "truncated": full > F.lit(max_len),
         "full_tokens": full,
@@ -120,3 +117,28 @@ def model_token_columns(text: Column, tokenizer_json, max_len: int = MAX_SEQ_LEN
             })
 
     return encode(text)
+
+
+def model_decode_column(ids: Column, tokenizer_json) -> Column:
+    """Text of token ids under a serialized tokenizer, special tokens skipped.
+
+    ``tokenizer_json`` is the tokenizer's JSON text or a broadcast of it; the
+    tokenizer is loaded once per task and decodes Arrow batches.
+    """
+
+    @F.pandas_udf(T.StringType())
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        from tokenizers import Tokenizer
+
+        spec = tokenizer_json.value if hasattr(tokenizer_json, "value") else tokenizer_json
+        tok = Tokenizer.from_str(spec)
+        for seqs in batches:
+            out = [None] * len(seqs)
+            present = [i for i, x in enumerate(seqs) if x is not None]
+            if present:
+                texts = tok.decode_batch([list(map(int, seqs.iloc[i])) for i in present], skip_special_tokens=True)
+                for i, t in zip(present, texts):
+                    out[i] = t
+            yield pd.Series(out, dtype=object)
+
+    return decode(ids)

@@ -94,8 +94,7 @@ def dropped_records(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_example(spark: SparkSession, root: str, chars: int = 300) -> DataFrame:
     """Start of the prepared example with the smallest record id."""
-    first = prepared(spark, root).orderBy("record_id").limit(1)
-    return first.select("record_id", F.substring("text", 1, chars).alias("preview"))
+    return measure.preview(prepared(spark, root), chars=chars)
 
 
 def stage_counts_by_source(spark: SparkSession, root: str) -> DataFrame:

@@ -31,15 +31,22 @@ def _null_record() -> Column:
     return F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
 
 
-def parse_records(content: Column) -> Column:
-    """Array of record structs from one file's text; unparsable gives one all-null record."""
+def parse_records(content: Column, mode: str = "PERMISSIVE") -> Column:
+    """Array of record structs from one file's text.
+
+    ``PERMISSIVE`` turns content that does not parse into one all-null
+    record; ``FAILFAST`` fails the job on it instead.
+    """
+    if mode.upper() == "FAILFAST":
+        return F.from_json(content, RECORD_ARRAY, {"mode": "FAILFAST"})
     parsed = F.from_json(content, RECORD_ARRAY)
     return F.when(parsed.isNull(), _null_record()).otherwise(parsed)
 
 
-def records_from_files(files: DataFrame, content: str = "content", keep=("file_path",)) -> DataFrame:
+def records_from_files(files: DataFrame, content: str = "content", keep=("file_path",),
+                       mode: str = "PERMISSIVE") -> DataFrame:
     """One row per record read from each file row; ``keep`` columns are carried."""
-    return files.select(*keep, F.inline(parse_records(F.col(content))))
+    return files.select(*keep, F.inline(parse_records(F.col(content), mode)))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +59,9 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
     """Records of the JSON files under ``path``, one row each, with ``file_path``."""
-    return records_from_files(read_files(spark, path))
+    return records_from_files(read_files(spark, path), mode=mode)
 
 
 def read_record_table(spark: SparkSession, path: str) -> DataFrame:

@@ -136,3 +136,12 @@ def test_zero_width_space_is_a_word(spark):
 
     assert [r[0] for r in df.select(word_count("input")).collect()] == [1, 0, 0]
     assert F is not None
+
+
+def test_preview_takes_the_first_rows_in_order(spark, edge):
+    from sftprep.operators import measure
+
+    prepared = prepare.prepare_records(edge)
+    rows = measure.preview(prepared, n=2, chars=20).collect()
+    assert [r.record_id for r in rows] == [1, 2]
+    assert rows[0].preview == "Below is an instruct"

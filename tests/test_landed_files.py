@@ -71,3 +71,11 @@ def test_unknown_keys_and_non_string_fields(spark):
     assert keys == {("keys.json", "extra"): 1, ("keys.json", "Input"): 1}
     odd = {(r.file_path, r.field): r["count"] for r in rec.non_string_fields(table).collect()}
     assert odd == {("typed.json", "instruction"): 1, ("typed.json", "input"): 1, ("typed.json", "output"): 1}
+
+
+def test_failfast_mode_rejects_a_broken_file(spark):
+    table = spark.createDataFrame([("bad.json", CASES["truncated.json"][0])], "file_path string, content string")
+    with pytest.raises(Exception):
+        rec.records_from_files(table, mode="FAILFAST").collect()
+    good = spark.createDataFrame([("ok.json", CASES["keys.json"][0])], "file_path string, content string")
+    assert rec.records_from_files(good, mode="FAILFAST").count() == 2

@@ -112,3 +112,13 @@ def test_compare_responses_flags(spark):
 def test_decode_generations_keeps_every_logged_row(spark):
     root = data_dir("odd")
     assert generations.decode_generations(spark, root).count() == read_table(spark, root, "generations").count()
+
+
+def test_subword_decoder_agrees_with_byte_decoder(spark, vocab):
+    from sftprep.sources.tokenizers import byte_level_tokenizer_json
+
+    spec = byte_level_tokenizer_json(read_table(spark, data_dir("sf0.01"), "token_vocab"))
+    logged = read_table(spark, data_dir("sf0.01"), "generations")
+    a = {r.generation_id: r.response for r in gen.decode_generations(logged, vocab).collect()}
+    b = {r.generation_id: r.response for r in gen.decode_generations_with(logged, spec).collect()}
+    assert a == b

@@ -113,7 +113,11 @@ def replay_random_split(
     """
     bounds = seeded.cumulative_bounds(weights)
     extra = [c for c in tiebreak if c in df.columns]
-    ranked = with_global_rank(df, list(order_cols) + extra, "_rank")
+    # Copies equal in every column would all fall in one range of the sort;
+    # a per-row id spreads them, and their order among themselves does not
+    # change which copies land where.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = with_global_rank(tagged, list(order_cols) + extra + ["_tie"], "_rank").drop("_tie")
     u = _draw_udf(seed + partition_index)(F.col("_rank"))
     expr = None
     for name, lower, upper in zip(names, bounds[:-1], bounds[1:]):

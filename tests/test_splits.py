@@ -33,14 +33,16 @@ def test_content_hash_split_row_by_row(prepared):
         assert r.split == _split_of(h)
 
 
-def test_replay_matches_random_split_over_one_partition(spark, prepared):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_replay_matches_random_split_over_one_partition(spark, tables):
+    prepared = records.prepared(spark, data_dir(tables))
     ordered = prepared.drop("record_id").select(*splits.PREPARED_ORDER).coalesce(1)
     want = Counter()
     for name, part in zip(("train", "validation", "test"), ordered.randomSplit([0.8, 0.1, 0.1], seed=42)):
         want.update((name,) + tuple(r) for r in part.collect())
     got = Counter(
         (r.split,) + tuple(r[c] for c in splits.PREPARED_ORDER)
-        for r in splitting.replay_reference_split(spark, data_dir("sf0.01")).collect()
+        for r in splitting.replay_reference_split(spark, data_dir(tables)).collect()
     )
     assert got == want
 

@@ -2,6 +2,8 @@
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from sftprep.plans.pipeline import prepare_dataset
 from sftprep.session import build_session
 
@@ -19,6 +21,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 
 def main(argv=None) -> int:
     args = parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session()
     try:
         prepare_dataset(
@@ -31,7 +34,8 @@ def main(argv=None) -> int:
             max_len=args.max_output_words,
         )
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 

@@ -94,3 +94,32 @@ def test_command_line_requires_both_paths():
     assert args.input == "in/" and args.output == "out/"
     with pytest.raises(SystemExit):
         parse_args(["--input", "x"])
+
+
+def test_command_line_reads_landed_json_files(spark):
+    import duckdb
+
+    from sftprep.__main__ import main
+
+    base = tempfile.mkdtemp(prefix="sftprep-cli-")
+    files = duckdb.sql(
+        f"SELECT file_path, content FROM read_parquet('{table_path(data_dir('odd'), 'record_files')}')"
+    ).fetchall()
+    for path, content in files:
+        target = os.path.join(base, path)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    out = os.path.join(base, "out") + "/"
+    assert main(["--input", f"{base}/landing/*/*.json", "--output", out, "--split", "content-hash"]) == 0
+    con = duck(data_dir("odd"))
+    want = Counter(rows_of_sql(con, reference_sql.compose(
+        "SELECT instruction, input, output, text, instruction_len, input_len, output_len FROM _file_prepared",
+        ["_file_prepared"])))
+    got = Counter(tuple(r) for r in outputs.read_splits(spark, out.rstrip("/")).drop("split").collect())
+    assert got == want
+    rejected = {
+        (r.file_path.split(base.rstrip("/") + "/", 1)[-1], r.reason)
+        for r in spark.read.parquet(os.path.join(base, "out", "rejected_files")).collect()
+    }
+    assert rejected == set(rows_of_sql(con, reference_sql.load("quarantine_bad_files")))

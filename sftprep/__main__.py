@@ -15,6 +15,8 @@ def parse_args(argv=None) -> argparse.Namespace:
     p.add_argument("--input-format", choices=("json", "record-table"), default="json")
     p.add_argument("--split", choices=("random", "content-hash"), default="random")
     p.add_argument("--seed", type=int, default=42)
+    p.add_argument("--mode", choices=("PERMISSIVE", "FAILFAST"), default="PERMISSIVE",
+                   help="PERMISSIVE reads a broken file as one empty record; FAILFAST stops the job")
     p.add_argument("--max-output-words", type=int, default=400)
     return p.parse_args(argv)
 
@@ -32,6 +34,7 @@ def main(argv=None) -> int:
             split_method=args.split,
             seed=args.seed,
             max_len=args.max_output_words,
+            mode=args.mode,
         )
     finally:
         if existing is None:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sftprep.functions.prompts import render_prompt
+from sftprep.functions.prompts import training_text as _training_text
 from sftprep.functions.text import word_count
-from sftprep.schema import FIELDS, MAX_OUTPUT_WORDS, OUTPUT_COLUMNS
+from sftprep.schema import END_MARKER, FIELDS, MAX_OUTPUT_WORDS, OUTPUT_COLUMNS
 
 
 def with_lengths(df: DataFrame, cols=FIELDS) -> DataFrame:
@@ -41,6 +42,15 @@ def with_text(df: DataFrame, **templates) -> DataFrame:
     return df.withColumn("text", render_prompt(**templates))
 
 
+def training_text(df: DataFrame, end_marker: str = END_MARKER, **templates) -> DataFrame:
+    """Set ``text`` to the rendered prompt followed directly by the end-of-sequence marker.
+
+    Cleans nothing itself: apply it to cleaned rows, or to raw rows to
+    train on them as they are (a null required field then gives null text).
+    """
+    return df.withColumn("text", _training_text(render_prompt(**templates), end_marker))
+
+
 def select_output(df: DataFrame, keep=()) -> DataFrame:
     """Project to the seven written columns, in order, after any ``keep`` columns."""
     return df.select(*keep, *OUTPUT_COLUMNS)

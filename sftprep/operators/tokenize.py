@@ -53,6 +53,16 @@ def tokenize(df: DataFrame, vocab: ByteVocab, col: str = "text", max_len: int |
     return df.withColumns(cols)
 
 
+def tokenize_with(df: DataFrame, tokenizer_json, col: str = "text", max_len: int = MAX_SEQ_LEN) -> DataFrame:
+    """Add ``input_ids``, ``n_tokens`` and ``truncated`` using a serialized ``tokenizers`` tokenizer.
+
+    Pass a broadcast of the JSON text for large tokenizers, so that each
+    executor receives it once.
+    """
+    coded = df.withColumn("_tok", model_token_columns(F.col(col), tokenizer_json, max_len))
+    return coded.withColumns({c: F.col(f"_tok.{c}") for c in TOKEN_COLUMNS}).drop("_tok")
+
+
 def token_length_stats(df: DataFrame) -> DataFrame:
     """Sequences, truncated sequences, min/max/mean capped length, mean full length."""
     return df.agg(

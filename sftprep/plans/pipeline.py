@@ -44,7 +44,7 @@ def landed_files(spark: SparkSession, path: str, input_format: str = "json") ->
     raise ValueError(f"unknown input format {input_format!r}")
 
 
-def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFrame:
+def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS, mode: str = "PERMISSIVE") -> DataFrame:
     """Every record read, cleaned and measured, with ``drop_reason`` null when kept.
 
     ``file_reason`` says why the record's file is not one array of objects.
@@ -52,7 +52,7 @@ def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFr
     raw = files.select(
         "file_path",
         rec.file_shape(F.col("content")).alias("file_reason"),
-        F.inline(rec.parse_records(F.col("content"))),
+        F.inline(rec.parse_records(F.col("content"), mode)),
     )
     blank_instruction = ~is_filled("instruction")
     blank_output = ~is_filled("output")
@@ -83,11 +83,12 @@ def prepare_dataset(
     seed: int = SEED,
     max_len: int = MAX_OUTPUT_WORDS,
     min_partitions: int | None = None,
+    mode: str = "PERMISSIVE",
 ) -> JobResult:
     """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
     output = output.rstrip("/")
     files = spread(landed_files(spark, input, input_format), min_partitions)
-    measured = measure_records(files, max_len).persist(StorageLevel.MEMORY_AND_DISK)
+    measured = measure_records(files, max_len, mode).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = measured.agg(
             F.count(F.lit(1)).alias("loaded"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import inference_prompt as _inference_prompt
-from sftprep.functions.prompts import render_prompt, training_text
 from sftprep.functions.tokens import ByteVocab, encode_bytes, load_byte_vocab
+from sftprep.operators import measure
 from sftprep.operators import splits as split_ops
 from sftprep.operators import tokenize as tok
 from sftprep.plans.records import prepared, records
@@ -20,8 +20,8 @@ def vocab(spark: SparkSession, root: str) -> ByteVocab:
 
 
 def _training_sequences(spark: SparkSession, root: str) -> DataFrame:
-    raw = spread(records(spark, root).select("record_id", "instruction", "input", "output"))
-    text = raw.select("record_id", training_text(render_prompt(), END_MARKER).alias("text"))
+    raw = records(spark, root, ("record_id", "instruction", "input", "output"))
+    text = measure.training_text(raw, END_MARKER).select("record_id", "text")
     return tok.tokenize(text, vocab(spark, root), keep_full=True)
 
 
@@ -79,5 +79,4 @@ def tokenize_model_vocab(spark: SparkSession, root: str) -> DataFrame:
     ``tokenize.model_token_columns`` in its place.
     """
     spec = spark.sparkContext.broadcast(byte_level_tokenizer_json(read_table(spark, root, "token_vocab")))
-    coded = _train_text(spark, root).withColumn("_t", tok.model_token_columns(F.col("text"), spec))
-    return coded.select("record_id", "_t.input_ids", "_t.n_tokens", "_t.truncated")
+    return tok.tokenize_with(_train_text(spark, root), spec).select("record_id", *tok.TOKEN_COLUMNS)

@@ -31,22 +31,27 @@ def _null_record() -> Column:
     return F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
 
 
-def parse_records(content: Column, mode: str = "PERMISSIVE") -> Column:
-    """Array of record structs from one file's text.
+def parse_records(content: Column, mode: str = "PERMISSIVE", schema: T.StructType = RAW_RECORD) -> Column:
+    """Array of record structs from one file's text, against a fixed ``schema``.
 
     ``PERMISSIVE`` turns content that does not parse into one all-null
     record; ``FAILFAST`` fails the job on it instead.
     """
+    array = T.ArrayType(schema)
     if mode.upper() == "FAILFAST":
-        return F.from_json(content, RECORD_ARRAY, {"mode": "FAILFAST"})
-    parsed = F.from_json(content, RECORD_ARRAY)
-    return F.when(parsed.isNull(), _null_record()).otherwise(parsed)
+        return F.from_json(content, array, {"mode": "FAILFAST"})
+    parsed = F.from_json(content, array)
+    if schema == RAW_RECORD:
+        empty = _null_record()
+    else:
+        empty = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return F.when(parsed.isNull(), empty).otherwise(parsed)
 
 
 def records_from_files(files: DataFrame, content: str = "content", keep=("file_path",),
-                       mode: str = "PERMISSIVE") -> DataFrame:
+                       mode: str = "PERMISSIVE", schema: T.StructType = RAW_RECORD) -> DataFrame:
     """One row per record read from each file row; ``keep`` columns are carried."""
-    return files.select(*keep, F.inline(parse_records(F.col(content), mode)))
+    return files.select(*keep, F.inline(parse_records(F.col(content), mode, schema)))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -59,9 +64,10 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
+def read_records(spark: SparkSession, path: str, schema: T.StructType = RAW_RECORD,
+                 mode: str = "PERMISSIVE") -> DataFrame:
     """Records of the JSON files under ``path``, one row each, with ``file_path``."""
-    return records_from_files(read_files(spark, path), mode=mode)
+    return records_from_files(read_files(spark, path), mode=mode, schema=schema)
 
 
 def read_record_table(spark: SparkSession, path: str) -> DataFrame:

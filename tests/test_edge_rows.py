@@ -1,7 +1,6 @@
 """Hand-written records covering each cleaning, measuring and rendering rule."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from sftprep.functions.prompts import NO_INPUT_TEMPLATE, WITH_INPUT_TEMPLATE
 from sftprep.operators import clean, prepare, stats
@@ -135,7 +134,6 @@ def test_zero_width_space_is_a_word(spark):
     from sftprep.functions.text import word_count
 
     assert [r[0] for r in df.select(word_count("input")).collect()] == [1, 0, 0]
-    assert F is not None
 
 
 def test_preview_takes_the_first_rows_in_order(spark, edge):

@@ -7,6 +7,7 @@ import tempfile
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sftprep.__main__ import parse_args
 from sftprep.plans import pipeline
@@ -83,7 +84,7 @@ def test_report_is_one_json_line(spark, job):
 
 def test_empty_split_is_written_with_schema(spark):
     out = tempfile.mkdtemp(prefix="sftprep-empty-")
-    rows = prepared(spark, data_dir("sf0.001")).withColumn("split", __import__("pyspark.sql.functions").sql.functions.lit("train"))
+    rows = prepared(spark, data_dir("sf0.001")).withColumn("split", F.lit("train"))
     outputs.write_splits(rows, out)
     empty = spark.read.parquet(f"{out}/test")
     assert empty.count() == 0 and empty.columns == list(OUTPUT_COLUMNS)

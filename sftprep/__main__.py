@@ -9,6 +9,7 @@ from sftprep.session import build_session
 
 
 def parse_args(argv=None) -> argparse.Namespace:
+    """Flags of the batch job; --input and --output are required."""
     p = argparse.ArgumentParser(prog="sftprep", description="Prepare an instruction-tuning dataset.")
     p.add_argument("--input", required=True, help="landed JSON files (folder or glob), or a Parquet table of them")
     p.add_argument("--output", required=True, help="output folder; earlier output there is replaced")
@@ -22,6 +23,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 
 
 def main(argv=None) -> int:
+    """Run the batch job; a session the caller already has is kept open."""
     args = parse_args(argv)
     existing = SparkSession.getActiveSession()
     spark = build_session()

@@ -81,6 +81,7 @@ def input_presence(df: DataFrame, col: str = "input_len") -> DataFrame:
 
 
 def input_presence_by(df: DataFrame, key: str, col: str = "input_len") -> DataFrame:
+    """``input_presence`` for each value of ``key``."""
     return df.groupBy(key, has_input(col).alias("has_input")).count()
 
 

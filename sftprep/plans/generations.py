@@ -9,19 +9,23 @@ from sftprep.sources.tables import read_table
 
 
 def logged(spark: SparkSession, root: str) -> DataFrame:
+    """The generations table of logged completions."""
     return read_table(spark, root, "generations")
 
 
 def decode_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged completion with its new tokens counted and decoded to text."""
     decoded = gen.decode_generations(logged(spark, root), vocab(spark, root))
     return decoded.select("generation_id", "record_id", "model", "n_new_tokens", "response")
 
 
 def generation_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: completions that failed, ended with the marker, hit the cap, or other."""
     return gen.generation_outcomes(logged(spark, root), vocab(spark, root))
 
 
 def echo_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Completions whose output does not begin with their prompt ids."""
     return gen.echo_mismatches(logged(spark, root))
 
 

@@ -15,22 +15,27 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every landed file, with its file; a broken file gives one empty record."""
     return rec.records_from_files(landed_files(spark, root))
 
 
 def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that are not one JSON array of objects, with the reason."""
     return rec.quarantine_bad_files(landed_files(spark, root))
 
 
 def non_string_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and field, records whose value arrived as a number, boolean, array or object."""
     return rec.non_string_fields(landed_files(spark, root))
 
 
 def unknown_keys_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, top-level keys outside the three fields and how many records carry each."""
     return rec.unknown_keys(landed_files(spark, root))
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Records loaded, left after cleaning and left after the length filter."""
     return prepare.stage_counts(read_records(spark, root))
 
 

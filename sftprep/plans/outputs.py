@@ -19,6 +19,7 @@ def write_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_split(spark: SparkSession, root: str, split: str = "validation") -> DataFrame:
+    """One named split read back from written output; only that directory is read."""
     out = work_dir(spark, "read_split")
     outputs.write_splits(split_ops.assign_splits_hash(prepared(spark, root)), out)
     return outputs.read_split(spark, out, split)

@@ -40,28 +40,34 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def require_text(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose instruction and output hold something besides spaces; all columns as delivered."""
     return clean.require_text(records(spark, root))
 
 
 def trim_text(spark: SparkSession, root: str) -> DataFrame:
+    """Every record with U+0020 stripped from both ends of its three text fields."""
     return clean.trim_text(records(spark, root)).select("record_id", "instruction", "input", "output")
 
 
 def fill_optional(spark: SparkSession, root: str) -> DataFrame:
+    """Every record id with its context, the empty string where it is missing."""
     return clean.fill_optional(records(spark, root)).select("record_id", "input")
 
 
 def clean_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records fit to measure: blank ones dropped, spaces trimmed, missing context filled."""
     return clean.clean_records(records(spark, root))
 
 
 def with_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts of the three raw fields of every record, the stand-in for token counts."""
     return measure.with_lengths(records(spark, root, ("record_id", "instruction", "input", "output"))).select(
         "record_id", "instruction_len", "input_len", "output_len"
     )
 
 
 def limit_length(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose response has at most 400 words, with that count."""
     rows = records(spark, root, ("record_id", "output"))
     return measure.limit_length(measure.with_lengths(rows, cols=("output",))).select(
         "record_id", "output_len"
@@ -69,18 +75,22 @@ def limit_length(spark: SparkSession, root: str) -> DataFrame:
 
 
 def render_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """The prompt text of every raw record, template chosen by whether context is present."""
     return records(spark, root).select("record_id", _render_prompt().alias("text"))
 
 
 def prepare_records(spark: SparkSession, root: str) -> DataFrame:
+    """The core transformation: cleaned, measured, length-filtered, rendered examples."""
     return prepared(spark, root)
 
 
 def select_output(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared examples in the seven-column layout the splits are written in."""
     return measure.select_output(prepared(spark, root))
 
 
 def inference_prompt(spark: SparkSession, root: str) -> DataFrame:
+    """For each prepared example, the prompt a model completes: text up to the response header."""
     return prepared(spark, root).select("record_id", _inference_prompt().alias("prompt"))
 
 

@@ -46,6 +46,7 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

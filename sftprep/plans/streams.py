@@ -29,6 +29,7 @@ def stream_prepare_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Running instruction-length histogram over streamed records, kept in checkpointed state."""
     area = work_dir(spark, "stream_length_histogram")
     q = jobs.stream_length_histogram(
         _stream_of(spark, root, "instruction_records"), f"{area}/table", f"{area}/checkpoint", parallelism=_cores(spark)
@@ -38,6 +39,7 @@ def stream_length_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_decode_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Completions decoded as they are logged and appended to a sink, read back at the end."""
     area = work_dir(spark, "stream_decode_generations")
     q = jobs.stream_decode_generations(
         _stream_of(spark, root, "generations"), vocab(spark, root), f"{area}/sink", f"{area}/checkpoint"

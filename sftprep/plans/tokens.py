@@ -16,6 +16,7 @@ from sftprep.sources.tokenizers import byte_level_tokenizer_json
 
 
 def vocab(spark: SparkSession, root: str) -> ByteVocab:
+    """The byte-level vocabulary stored as the token_vocab table."""
     return load_byte_vocab(read_table(spark, root, "token_vocab"))
 
 
@@ -41,11 +42,13 @@ def tokenize_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_length_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How long the training sequences are in tokens and how many exceed the cap."""
     seqs = _training_sequences(spark, root).where(F.col("text").isNotNull())
     return tok.token_length_stats(seqs)
 
 
 def approx_token_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of full training-sequence lengths, to judge a sequence cap."""
     seqs = _training_sequences(spark, root).where(F.col("text").isNotNull())
     return tok.token_quantiles(seqs)
 
@@ -57,6 +60,7 @@ def truncated_examples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_token_budget(spark: SparkSession, root: str) -> DataFrame:
+    """One training epoch's token budget over the train split, before and after the cap."""
     coded = tok.tokenize(_train_text(spark, root), vocab(spark, root), keep_full=True)
     return tok.token_budget(coded)
 

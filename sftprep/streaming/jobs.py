@@ -68,11 +68,13 @@ def prepare_records_stream(records: DataFrame) -> DataFrame:
 
 
 def prepared_records_from_files(files: DataFrame) -> DataFrame:
+    """Prepared examples of the records in a stream of landed files."""
     return prepare.prepare_records(rec.records_from_files(files))
 
 
 def stream_prepare_records(records: DataFrame, sink: str, checkpoint: str, parallelism: int | None = None,
                            **trigger) -> StreamingQuery:
+    """Prepared examples of a record stream appended to a Parquet sink, exactly once."""
     rows = spread_batches(records, parallelism)
     return append_to_files(prepare_records_stream(rows), sink, checkpoint, **trigger)
 
@@ -87,6 +89,7 @@ def stream_length_histogram(records: DataFrame, table: str, checkpoint: str, par
 
 def stream_decode_generations(generations: DataFrame, vocab: ByteVocab, sink: str, checkpoint: str,
                               **trigger) -> StreamingQuery:
+    """Decoded completions of a generations stream appended to a Parquet sink."""
     decoded = gen.decode_generations(generations, vocab).select(
         "generation_id", "record_id", "model", "n_new_tokens", "response"
     )
@@ -112,6 +115,7 @@ def stream_stage_counts(files: DataFrame, table: str, checkpoint: str, paralleli
 
 
 def read_stage_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The running stage totals table as one row per stage."""
     return prepare.unpivot_stages(spark.read.parquet(table))
 
 

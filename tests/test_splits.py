@@ -68,3 +68,16 @@ def test_split_sizes_describe_one_assignment(spark):
 def test_cross_split_duplicates_only_lists_leaks(spark):
     rows = splitting.cross_split_duplicates(spark, data_dir("odd")).collect()
     assert all(len(r.splits) > 1 and r.splits == sorted(r.splits) and r.rows >= 2 for r in rows)
+
+
+def test_approx_length_quantiles_within_rank_bounds(spark):
+    from sftprep.plans import profile
+
+    root = data_dir("odd")
+    rows = records.prepared(spark, root).select("instruction_len", "input_len", "output_len").collect()
+    n = len(rows)
+    for r in profile.approx_length_quantiles(spark, root).collect():
+        values = [row[r.field] for row in rows]
+        below = sum(v < r.value for v in values)
+        at_most = sum(v <= r.value for v in values)
+        assert below <= (r.q + 0.01) * n and at_most >= (r.q - 0.01) * n, (r.field, r.q, r.value)

@@ -114,3 +114,12 @@ def test_stream_prepare_dataset_writes_split_folders(spark, landing):
         assert df.columns == ["instruction", "input", "output", "text", "instruction_len", "input_len", "output_len"]
         rows += df.count()
     assert rows == 2
+
+
+def test_streamed_decoding_equals_batch_decoding(spark):
+    from sftprep.plans import generations, streams
+
+    root = data_dir("odd")
+    streamed = Counter(map(tuple, streams.stream_decode_generations(spark, root).collect()))
+    batch = Counter(map(tuple, generations.decode_generations(spark, root).collect()))
+    assert streamed == batch

@@ -21,11 +21,16 @@ def single_table_glob(table_file: str) -> str:
     return f"{head}/{{{name}}}"
 
 
+# Default bound on landed files per micro-batch, so a backlog is worked
+# off in batches of a predictable size instead of one huge first batch.
+FILES_PER_TRIGGER = 1000
+
+
 def landed_file_stream(
     spark: SparkSession,
     landing: str,
     base: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     pattern: str = "*.json",
 ) -> DataFrame:
     """Landed files as a stream of (file_path, content) rows, oldest file first.

@@ -37,9 +37,8 @@ def split_by_hash(h: Column, weights=SPLIT_WEIGHTS, names=SPLITS) -> Column:
     if len(weights) != len(names):
         raise ValueError("one weight per split name")
     bounds = thresholds(weights)
-    expr = None
+    # A missing key has no place: fail rather than let it fall into the last split.
+    expr = F.when(h.isNull(), F.raise_error(F.lit("split key is null")).cast("string"))
     for name, bound in zip(names[:-1], bounds[:-1]):
-        cond = h.cast("double") < F.lit(bound)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    last = F.lit(names[-1])
-    return last if expr is None else expr.otherwise(last)
+        expr = expr.when(h.cast("double") < F.lit(bound), F.lit(name))
+    return expr.otherwise(F.lit(names[-1]))

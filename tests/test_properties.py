@@ -52,3 +52,24 @@ def test_split_sizes_count_every_row(spark):
     assert set(sizes) == {"train", "validation", "test"} and sum(sizes.values()) == 1000
     empty = {r.split: r.rows for r in stats.split_sizes(splits.assign_splits_hash(df.where("false"))).collect()}
     assert empty == {"train": 0, "validation": 0, "test": 0}
+
+
+def test_hash_split_rejects_a_null_key(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1,), (None,)], "record_id long")
+    with pytest.raises(Exception):
+        splits.assign_splits_hash(df).collect()
+
+
+def test_weights_are_checked():
+    import pytest
+
+    from sftprep.functions.hashing import thresholds
+    from sftprep.functions.seeded import cumulative_bounds
+
+    for bad in ((0.0, 0.0), (1.0, -0.5)):
+        with pytest.raises(ValueError):
+            thresholds(bad)
+        with pytest.raises(ValueError):
+            cumulative_bounds(bad)

@@ -124,12 +124,13 @@ def _exact_moments(cols):
     """Per-group count, exact integer sums of values and squares, min and max."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for c in cols:
-        # Accumulate as decimal(38,0): squares summed over 10^11 rows pass
-        # the range of a long, and the sums must stay exact.
-        v = F.col(c).cast("decimal(38,0)")
+        # One square fits a long; the sums are accumulated as decimal(38,0),
+        # because squares summed over 10^11 rows pass a long's range and the
+        # sums must stay exact.
+        v = F.col(c).cast("long")
         aggs += [
-            F.sum(v).alias(f"{c}__sum"),
-            F.sum(v * v).alias(f"{c}__sumsq"),
+            F.sum(v.cast("decimal(38,0)")).alias(f"{c}__sum"),
+            F.sum((v * v).cast("decimal(38,0)")).alias(f"{c}__sumsq"),
             F.min(c).alias(f"{c}__min"),
             F.max(c).alias(f"{c}__max"),
         ]

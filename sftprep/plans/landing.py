@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sftprep.functions.parallel import spread
 from sftprep.operators import prepare
+from sftprep.session import work_dir
 from sftprep.sources import records as rec
 from sftprep.sources.tables import read_table
 
@@ -20,8 +21,14 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
-    """Landed files that are not one JSON array of objects, with the reason."""
-    return rec.quarantine_bad_files(landed_files(spark, root))
+    """Landed files that are not one JSON array of objects, with the reason.
+
+    The rejected files are written as a table, as the batch job writes them
+    beside its output, and read back.
+    """
+    path = work_dir(spark, "rejected_files")
+    rec.quarantine_bad_files(landed_files(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def non_string_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,24 @@ def test_streamed_decoding_equals_batch_decoding(spark):
     streamed = Counter(map(tuple, streams.stream_decode_generations(spark, root).collect()))
     batch = Counter(map(tuple, generations.decode_generations(spark, root).collect()))
     assert streamed == batch
+
+
+def test_split_streams_restart_without_loss_or_repeats(spark, landing):
+    area = tempfile.mkdtemp(prefix="sftprep-splitstream-")
+
+    def start(**trigger):
+        files = landed_file_stream(spark, landing, base=landing, max_files_per_trigger=1)
+        return jobs.stream_prepare_dataset(files, area + "/out", area + "/ck", **trigger)
+
+    first = start(available_now=False, processing_time="1 hour")
+    for q in first:
+        _wait_for_batch(q)
+        q.stop()
+    jobs.finish(*start())
+    rows = Counter()
+    for split in ("train", "validation", "test"):
+        rows.update(tuple(r) for r in spark.read.parquet(f"{area}/out/{split}").collect())
+    table = spark.createDataFrame([(p, c) for p, c, _ in FILES], "file_path string, content string")
+    want = prepare.prepare_records(rec.records_from_files(table)).select(
+        "instruction", "input", "output", "text", "instruction_len", "input_len", "output_len")
+    assert rows == Counter(map(tuple, want.collect()))

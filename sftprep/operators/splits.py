@@ -14,6 +14,7 @@ Three ways to assign a split:
 """
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,13 +76,21 @@ def with_global_rank(df: DataFrame, order_cols, rank_col: str = "rank") -> DataF
 
     The sort is range-partitioned; each partition's offset comes from a
     per-partition count, a table with one row per partition that is safe to
-    broadcast.  The sorted frame is checkpointed so that the count and the
-    positions read the same partitions.
+    broadcast.  The sorted frame is checkpointed to the shared checkpoint
+    folder, so that the count and the positions read the same partitions
+    and a lost executor does not force a new sort.
     """
     ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    indexed = ordered.withColumns(
+    # Persisting first lets the checkpoint write read the sorted rows
+    # instead of sorting them again; the persisted copy is released once
+    # the checkpoint holds them.
+    sorted_rows = ordered.withColumns(
         {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ).checkpoint(eager=True)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexed = sorted_rows.checkpoint(eager=True)
+    finally:
+        sorted_rows.unpersist()
     sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -23,6 +23,7 @@ from sftprep.functions import seeded
 from sftprep.functions.hashing import content_key, hash_fraction_key, split_by_hash
 from sftprep.functions.prompts import training_text as _training_text
 from sftprep.schema import END_MARKER, FIELDS, SEED, SPLIT_WEIGHTS, SPLITS
+from sftprep.session import checkpoint_root
 
 # Column order of a prepared example at the point where the batch job splits.
 PREPARED_ORDER = ("instruction", "input", "output", "instruction_len", "input_len", "output_len", "text")
@@ -80,6 +81,7 @@ def with_global_rank(df: DataFrame, order_cols, rank_col: str = "rank") -> DataF
     folder, so that the count and the positions read the same partitions
     and a lost executor does not force a new sort.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     # Persisting first lets the checkpoint write read the sorted rows
     # instead of sorting them again; the persisted copy is released once

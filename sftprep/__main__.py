@@ -1,6 +1,7 @@
 """Command line: ``python -m sftprep --input <landed JSON> --output <folder>``."""
 
 import argparse
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> int:
     """Run the batch job; a session the caller already has is kept open."""
     args = parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
     existing = SparkSession.getActiveSession()
     spark = build_session()
     try:

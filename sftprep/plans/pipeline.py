@@ -97,10 +97,9 @@ def prepare_dataset(
             F.count_if(F.col("drop_reason").isNull()).alias("filtered"),
         ).first()
         stages = counts.asDict()
-        log.info("records loaded: %(loaded)d, after cleaning: %(cleaned)d, after length filter: %(filtered)d", stages)
-        print(f"records loaded: {stages['loaded']}")
-        print(f"records after cleaning: {stages['cleaned']}")
-        print(f"records after length filter (output_len <= {max_len}): {stages['filtered']}")
+        log.info("records loaded: %d", stages["loaded"])
+        log.info("records after cleaning: %d", stages["cleaned"])
+        log.info("records after length filter (output_len <= %d): %d", max_len, stages["filtered"])
 
         kept = measured.where(F.col("drop_reason").isNull()).withColumn("text", render_prompt())
         outputs.write_report(stats.eda_report(kept), output)
@@ -129,5 +128,5 @@ def prepare_dataset(
         measured.unpersist()
     sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}
     for n in SPLITS:
-        print(f"{n} size: {sizes[n]}")
+        log.info("%s size: %d", n, sizes[n])
     return JobResult(output=output, stages=stages, splits=sizes)

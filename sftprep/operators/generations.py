@@ -15,19 +15,21 @@ def new_ids(prompt_ids: str = "prompt_ids", output_ids: str = "output_ids"):
     return F.when(F.col(output_ids).isNotNull(), F.slice(output_ids, start, length))
 
 
-def decode_generations(df: DataFrame, vocab: ByteVocab) -> DataFrame:
+def decode_generations(df: DataFrame, vocab: ByteVocab, prompt_ids: str = "prompt_ids",
+                       output_ids: str = "output_ids") -> DataFrame:
     """Add ``n_new_tokens`` and ``response``, the new ids decoded without special tokens."""
-    fresh = df.withColumn("_new", new_ids())
+    fresh = df.withColumn("_new", new_ids(prompt_ids, output_ids))
     return fresh.withColumns(
         {"n_new_tokens": F.size("_new"), "response": decode_bytes(F.col("_new"), vocab)}
     ).drop("_new")
 
 
-def decode_generations_with(df: DataFrame, tokenizer_json) -> DataFrame:
+def decode_generations_with(df: DataFrame, tokenizer_json, prompt_ids: str = "prompt_ids",
+                            output_ids: str = "output_ids") -> DataFrame:
     """``decode_generations`` with a caller-supplied serialized tokenizer instead of a byte vocabulary."""
     from sftprep.operators.tokenize import model_decode_column
 
-    fresh = df.withColumn("_new", new_ids())
+    fresh = df.withColumn("_new", new_ids(prompt_ids, output_ids))
     return fresh.withColumns(
         {"n_new_tokens": F.size("_new"), "response": model_decode_column(F.col("_new"), tokenizer_json)}
     ).drop("_new")

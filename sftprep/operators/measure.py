@@ -61,7 +61,8 @@ def preview(df: DataFrame, col: str = "text", n: int = 1, chars: int = 300, orde
     """The first ``chars`` characters of ``col`` for the first ``n`` rows in ``order_by`` order.
 
     A top-``n`` of the ordering: each task keeps its own first ``n`` rows
-    and only those are merged, so the whole table is never sorted.
+    and only those are merged, so the whole table is never sorted.  With no
+    ``order_by``, "first" is whichever rows Spark returns first.
     """
-    first = df.orderBy(*order_by).limit(n)
+    first = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
     return first.select(*[k for k in keep if k in df.columns], F.substring(col, 1, chars).alias("preview"))

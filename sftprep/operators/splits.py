@@ -55,12 +55,15 @@ def assign_splits_random(df: DataFrame, weights=SPLIT_WEIGHTS, names=SPLITS, see
     return df.withColumn("_u", u).withColumn("split", expr).drop("_u")
 
 
-def assign_splits(df: DataFrame, method: str = "hash", key: str | None = "record_id", **kw) -> DataFrame:
-    """Dispatch on ``method``: ``hash`` (by ``key``, or by content when ``key`` is None), ``random``."""
+def assign_splits(df: DataFrame, weights=SPLIT_WEIGHTS, names=SPLITS, seed: int = SEED,
+                  method: str = "random", key: str | None = None) -> DataFrame:
+    """Add ``split``: ``random`` draws per row; ``hash`` keys by ``key``, or by content when it is None."""
     if method == "hash":
-        return assign_splits_hash(df, key=key, **kw) if key else assign_splits_content_hash(df, **kw)
+        if key:
+            return assign_splits_hash(df, key=key, weights=weights, names=names, seed=seed)
+        return assign_splits_content_hash(df, weights=weights, names=names, seed=seed)
     if method == "random":
-        return assign_splits_random(df, **kw)
+        return assign_splits_random(df, weights=weights, names=names, seed=seed)
     raise ValueError(f"unknown split method {method!r}")
 
 

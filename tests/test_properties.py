@@ -73,3 +73,13 @@ def test_weights_are_checked():
             thresholds(bad)
         with pytest.raises(ValueError):
             cumulative_bounds(bad)
+
+
+def test_assign_splits_dispatches(spark):
+    df = spark.range(0, 200).withColumnRenamed("id", "record_id").selectExpr(
+        "record_id", "'a' as instruction", "'' as input", "cast(record_id as string) as output")
+    by_id = {r.record_id: r.split for r in splits.assign_splits(df, method="hash", key="record_id").collect()}
+    assert by_id == {r.record_id: r.split for r in splits.assign_splits_hash(df).collect()}
+    by_content = splits.assign_splits(df, method="hash").collect()
+    assert [r.split for r in by_content] == [r.split for r in splits.assign_splits_content_hash(df).collect()]
+    assert splits.assign_splits(df).count() == 200

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sftprep.functions.prompts import inference_prompt, render_prompt, training_text
-from sftprep.functions.tokens import decode_bytes, encode_bytes, encoded_length, load_byte_vocab
+from sftprep.functions.tokens import encode_bytes, encoded_length, load_byte_vocab
 from sftprep.operators import generations as gen
 from sftprep.operators import tokenize as tok
 from sftprep.plans import generations, records, tokens

@@ -83,3 +83,15 @@ def test_assign_splits_dispatches(spark):
     by_content = splits.assign_splits(df, method="hash").collect()
     assert [r.split for r in by_content] == [r.split for r in splits.assign_splits_content_hash(df).collect()]
     assert splits.assign_splits(df).count() == 200
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.integers(min_value=0, max_value=257), max_size=24), min_size=1, max_size=25))
+def test_decoding_matches_python_on_any_bytes(spark, sequences):
+    from sftprep.functions.tokens import ByteVocab, decode_bytes
+
+    vocab = ByteVocab(tuple(range(256)), {"<|eot_id|>": 256})
+    df = spark.createDataFrame([(s,) for s in sequences], "ids array<int>")
+    got = [r[0] for r in df.select(decode_bytes("ids", vocab)).collect()]
+    want = [bytes(x for x in s if x <= 255).decode("utf-8", "replace") for s in sequences]
+    assert got == want

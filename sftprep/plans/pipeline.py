@@ -21,7 +21,8 @@ from sftprep.functions.prompts import render_prompt
 from sftprep.functions.text import is_filled, trim_spaces, word_count
 from sftprep.operators import splits as split_ops
 from sftprep.operators import stats
-from sftprep.schema import FIELDS, MAX_OUTPUT_WORDS, SEED, SPLIT_WEIGHTS, SPLITS
+from sftprep.schema import FIELDS, MAX_OUTPUT_WORDS, OUTPUT_COLUMNS, SEED, SPLIT_WEIGHTS, SPLITS
+from sftprep.session import remove_own_folder, work_dir
 from sftprep.sources import outputs
 from sftprep.sources import records as rec
 
@@ -123,7 +124,16 @@ def prepare_dataset(
             assigned = split_ops.assign_splits_content_hash(kept, weights=weights, seed=seed)
         else:
             raise ValueError(f"unknown split method {split_method!r}")
-        outputs.write_splits(assigned, output)
+        # The assignment is written once, partitioned by split, to a staging
+        # folder of this run; each split is then copied from its own
+        # partition.  A random draw is thus taken exactly once per row, even
+        # if a task is retried or a cached block is recomputed.
+        staging = work_dir(spark, "prepare_dataset-splits")
+        assigned.select("split", *OUTPUT_COLUMNS).write.partitionBy("split").parquet(staging)
+        try:
+            outputs.write_splits(spark.read.parquet(staging), output)
+        finally:
+            remove_own_folder(spark, staging)
     finally:
         measured.unpersist()
     sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}

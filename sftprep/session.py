@@ -55,3 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run made under ``work_dir``; any other path is refused."""
+    root = checkpoint_root(spark).rstrip("/") + "/sftprep-work/"
+    if not path.startswith(root):
+        raise ValueError(f"not a working folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -124,3 +124,14 @@ def test_command_line_reads_landed_json_files(spark):
         for r in spark.read.parquet(os.path.join(base, "out", "rejected_files")).collect()
     }
     assert rejected == set(rows_of_sql(con, reference_sql.load("quarantine_bad_files")))
+
+
+def test_job_writes_empty_splits_with_schema(spark):
+    out = tempfile.mkdtemp(prefix="sftprep-weights-") + "/out"
+    source = table_path(data_dir("sf0.001"), "record_files")
+    result = pipeline.prepare_dataset(spark, source, out, input_format="record-table", weights=(1.0, 0.0, 0.0))
+    assert result.splits["validation"] == 0 and result.splits["test"] == 0
+    assert result.splits["train"] == result.stages["filtered"]
+    for split in ("validation", "test"):
+        df = spark.read.parquet(f"{out}/{split}")
+        assert df.columns == list(OUTPUT_COLUMNS) and df.count() == 0

@@ -122,3 +122,21 @@ def test_subword_decoder_agrees_with_byte_decoder(spark, vocab):
     a = {r.generation_id: r.response for r in gen.decode_generations(logged, vocab).collect()}
     b = {r.generation_id: r.response for r in gen.decode_generations_with(logged, spec).collect()}
     assert a == b
+
+
+def test_compare_responses_against_brute_force(spark):
+    root = data_dir("odd")
+    decoded = {}
+    for r in generations.decode_generations(spark, root).collect():
+        decoded[r.generation_id] = r
+    reference = {r.record_id: r.output for r in records.prepared(spark, root).collect()}
+    got = {r.generation_id: r for r in generations.compare_responses(spark, root).collect()}
+    assert set(got) == set(decoded)
+    for gid, d in decoded.items():
+        ref = reference.get(d.record_id)
+        row = got[gid]
+        assert (row.record_id, row.model, row.response, row.reference) == (d.record_id, d.model, d.response, ref)
+        expected = None if d.response is None or ref is None else d.response.strip(" ") == ref
+        assert row.exact_match == expected
+        assert row.response_words == (None if d.response is None else len(d.response.split()))
+        assert row.reference_words == (None if ref is None else len(ref.split()))

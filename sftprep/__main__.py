@@ -5,7 +5,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from sftprep.plans.pipeline import prepare_dataset
+from sftprep.plans.batch import prepare_dataset
 from sftprep.session import build_session
 
 

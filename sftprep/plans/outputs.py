@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sftprep.operators import splits as split_ops
 from sftprep.operators import stats
-from sftprep.plans.pipeline import prepare_dataset as run_prepare_dataset
+from sftprep.plans.batch import prepare_dataset as run_prepare_dataset
 from sftprep.plans.records import prepared
 from sftprep.session import work_dir
 from sftprep.sources import outputs

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sftprep.__main__ import parse_args
-from sftprep.plans import pipeline
+from sftprep.plans import batch
 from sftprep.plans.records import prepared
 from sftprep.schema import OUTPUT_COLUMNS
 from sftprep.sources import outputs
@@ -26,8 +26,8 @@ TYPES = ["string"] * 4 + ["int"] * 3
 def job(spark):
     out = tempfile.mkdtemp(prefix="sftprep-job-") + "/out/"
     source = table_path(data_dir("sf0.01"), "record_files")
-    first = pipeline.prepare_dataset(spark, source, out, input_format="record-table")
-    second = pipeline.prepare_dataset(spark, source, out, input_format="record-table")
+    first = batch.prepare_dataset(spark, source, out, input_format="record-table")
+    second = batch.prepare_dataset(spark, source, out, input_format="record-table")
     return out.rstrip("/"), first, second
 
 
@@ -129,7 +129,7 @@ def test_command_line_reads_landed_json_files(spark):
 def test_job_writes_empty_splits_with_schema(spark):
     out = tempfile.mkdtemp(prefix="sftprep-weights-") + "/out"
     source = table_path(data_dir("sf0.001"), "record_files")
-    result = pipeline.prepare_dataset(spark, source, out, input_format="record-table", weights=(1.0, 0.0, 0.0))
+    result = batch.prepare_dataset(spark, source, out, input_format="record-table", weights=(1.0, 0.0, 0.0))
     assert result.splits["validation"] == 0 and result.splits["test"] == 0
     assert result.splits["train"] == result.stages["filtered"]
     for split in ("validation", "test"):

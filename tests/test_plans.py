@@ -50,4 +50,5 @@ def test_stage_counts_by_source_aggregates_partially(spark, root):
 
 def test_landing_parse_is_native(spark, root):
     plan = plan_of(landing.read_records(spark, root))
-    assert "Python" not in plan and "JsonToStructs" in plan or "from_json" in plan
+    assert "Python" not in plan
+    assert "from_json" in plan or "JsonToStructs" in plan

@@ -2,11 +2,14 @@
 
     read -> clean -> measure -> keep output_len <= 400 -> render
          -> statistics report (eda_stats)
+         -> dropped records and rejected files (quarantine tables)
          -> split 80/10/10 -> train, validation, test (Parquet)
 
 The measured records are persisted once and every output is taken from
-them, so the input is read and parsed a single time.  Row counts per stage
-come from the same persisted rows.
+them, so the input is read and parsed a single time; row counts per stage
+come from the same persisted rows.  The split assignment is staged once
+and each split folder is copied from its own partition of the staging
+folder, which is removed afterwards.
 """
 
 import logging

@@ -10,7 +10,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     is; a small table stored in a few row groups would otherwise run its
     text processing in a few tasks.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) keep the input's layout.
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)

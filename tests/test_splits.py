@@ -81,3 +81,9 @@ def test_approx_length_quantiles_within_rank_bounds(spark):
         below = sum(v < r.value for v in values)
         at_most = sum(v <= r.value for v in values)
         assert below <= (r.q + 0.01) * n and at_most >= (r.q - 0.01) * n, (r.field, r.q, r.value)
+
+
+def test_replay_of_no_rows_is_empty(spark, prepared):
+    empty = prepared.where("false")
+    out = splits.replay_random_split(empty)
+    assert out.count() == 0 and "split" in out.columns

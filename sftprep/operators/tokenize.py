@@ -113,12 +113,12 @@ def model_token_columns(text: Column, tokenizer_json, max_len: int = MAX_SEQ_LEN
         spec = tokenizer_json.value if hasattr(tokenizer_json, "value") else tokenizer_json
         tok = Tokenizer.from_str(spec)
         for texts in batches:
-            present = texts.notna()
-            ids = [None] * len(texts)
-            values = texts[present].tolist()
-            if values:
-                for i, enc in zip(texts.index[present], tok.encode_batch(values, add_special_tokens=False)):
-                    ids[texts.index.get_loc(i)] = enc.ids
+            values = texts.tolist()
+            present = [i for i, v in enumerate(values) if not pd.isna(v)]
+            ids = [None] * len(values)
+            encoded = tok.encode_batch([values[i] for i in present], add_special_tokens=False) if present else []
+            for i, enc in zip(present, encoded):
+                ids[i] = enc.ids
             yield pd.DataFrame({
                 "input_ids": [None if x is None else x[:max_len] for x in ids],
                 "n_tokens": pd.array([None if x is None else min(len(x), max_len) for x in ids], dtype="Int32"),

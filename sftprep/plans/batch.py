@@ -13,6 +13,7 @@ folder, which is removed afterwards.
 """
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -106,37 +107,48 @@ def prepare_dataset(
         log.info("records after length filter (output_len <= %d): %d", max_len, stages["filtered"])
 
         kept = measured.where(F.col("drop_reason").isNull()).withColumn("text", render_prompt())
-        outputs.write_report(stats.eda_report(kept), output)
-
-        (
-            measured.where(F.col("drop_reason").isNotNull())
-            .select("file_path", F.col("drop_reason").alias("reason"), *FIELDS,
-                    F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"))
-            .write.mode("overwrite").parquet(f"{output}/dropped")
+        dropped = measured.where(F.col("drop_reason").isNotNull()).select(
+            "file_path",
+            F.col("drop_reason").alias("reason"),
+            *FIELDS,
+            F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"),
         )
-        (
+        rejected = (
             measured.where(F.col("file_reason").isNotNull())
             .select("file_path", F.col("file_reason").alias("reason"))
             .distinct()
-            .write.mode("overwrite").parquet(f"{output}/rejected_files")
         )
-
         if split_method == "random":
             assigned = split_ops.assign_splits_random(kept, weights=weights, seed=seed)
         elif split_method == "content-hash":
             assigned = split_ops.assign_splits_content_hash(kept, weights=weights, seed=seed)
         else:
             raise ValueError(f"unknown split method {split_method!r}")
+
         # The assignment is written once, partitioned by split, to a staging
         # folder of this run; each split is then copied from its own
         # partition.  A random draw is thus taken exactly once per row, even
         # if a task is retried or a cached block is recomputed.
         staging = work_dir(spark, "prepare_dataset-splits")
-        assigned.select("split", *OUTPUT_COLUMNS).write.partitionBy("split").parquet(staging)
-        try:
-            outputs.write_splits(spark.read.parquet(staging), output)
-        finally:
-            remove_own_folder(spark, staging)
+
+        def write_splits() -> None:
+            assigned.select("split", *OUTPUT_COLUMNS).write.partitionBy("split").parquet(staging)
+            try:
+                outputs.write_splits(spark.read.parquet(staging), output)
+            finally:
+                remove_own_folder(spark, staging)
+
+        # The outputs read the same persisted rows and do not depend on each
+        # other, so their jobs are submitted together and share the cores.
+        writes = [
+            lambda: outputs.write_report(stats.eda_report(kept), output),
+            lambda: dropped.write.mode("overwrite").parquet(f"{output}/dropped"),
+            lambda: rejected.write.mode("overwrite").parquet(f"{output}/rejected_files"),
+            write_splits,
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         measured.unpersist()
     sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}

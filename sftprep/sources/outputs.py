@@ -1,5 +1,7 @@
 """Sinks of the batch job: split directories, the statistics report, quarantine tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +42,15 @@ def write_splits(df: DataFrame, root: str, names=SPLITS, mode: str = "overwrite"
     when it is expensive to recompute.
     """
     root = root.rstrip("/")
-    for name in names:
+
+    def write(name: str) -> None:
         df.where(F.col(col) == F.lit(name)).select(*OUTPUT_COLUMNS).write.mode(mode).parquet(f"{root}/{name}")
 
+    # The writes are independent jobs over the same input; submitted together they share the cores.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for done in [pool.submit(write, n) for n in names]:
+            done.result()
+
 
 def read_split(spark: SparkSession, root: str, split: str = "train", columns=None) -> DataFrame:
     """Load one written split; only its own directory is read."""

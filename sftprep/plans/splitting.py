@@ -52,6 +52,6 @@ def training_text(spark: SparkSession, root: str) -> DataFrame:
     return splits.training_examples(hashed).select("record_id", "text")
 
 
-def replay_reference_split(spark: SparkSession, root: str) -> DataFrame:
+def replayed_random_split(spark: SparkSession, root: str) -> DataFrame:
     """Each prepared row with the split a seeded ``randomSplit`` over one partition gives it."""
     return splits.replay_random_split(prepared(spark, root))

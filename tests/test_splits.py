@@ -42,7 +42,7 @@ def test_replay_matches_random_split_over_one_partition(spark, tables):
         want.update((name,) + tuple(r) for r in part.collect())
     got = Counter(
         (r.split,) + tuple(r[c] for c in splits.PREPARED_ORDER)
-        for r in splitting.replay_reference_split(spark, data_dir(tables)).collect()
+        for r in splitting.replayed_random_split(spark, data_dir(tables)).collect()
     )
     assert got == want
 

@@ -95,3 +95,19 @@ def test_decoding_matches_python_on_any_bytes(spark, sequences):
     got = [r[0] for r in df.select(decode_bytes("ids", vocab)).collect()]
     want = [bytes(x for x in s if x <= 255).decode("utf-8", "replace") for s in sequences]
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(text, st.one_of(st.none(), text), text), min_size=1, max_size=15))
+def test_render_matches_python_formatting(spark, rows):
+    from sftprep.functions.prompts import NO_INPUT_TEMPLATE, WITH_INPUT_TEMPLATE, render_prompt
+
+    df = spark.createDataFrame(rows, "instruction string, input string, output string")
+    got = [r[0] for r in df.select(render_prompt()).collect()]
+    want = []
+    for instruction, inp, output in rows:
+        if inp and inp.strip():
+            want.append(WITH_INPUT_TEMPLATE.format(instruction=instruction, input=inp, output=output))
+        else:
+            want.append(NO_INPUT_TEMPLATE.format(instruction=instruction, output=output))
+    assert got == want

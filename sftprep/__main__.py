@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +27,7 @@ def parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> int:
     """Run the batch job; a session the caller already has is kept open."""
     args = parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.basicConfig(level=logging.INFO, format="%(message)s", stream=sys.stdout)
     existing = SparkSession.getActiveSession()
     spark = build_session()
     try:

@@ -27,7 +27,11 @@ def parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> int:
     """Run the batch job; a session the caller already has is kept open."""
     args = parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(message)s", stream=sys.stdout)
+    report = logging.StreamHandler(sys.stdout)
+    report.setFormatter(logging.Formatter("%(message)s"))
+    logger = logging.getLogger("sftprep")
+    logger.setLevel(logging.INFO)
+    logger.addHandler(report)
     existing = SparkSession.getActiveSession()
     spark = build_session()
     try:

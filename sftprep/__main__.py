@@ -27,11 +27,12 @@ def parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> int:
     """Run the batch job; a session the caller already has is kept open."""
     args = parse_args(argv)
-    report = logging.StreamHandler(sys.stdout)
-    report.setFormatter(logging.Formatter("%(message)s"))
     logger = logging.getLogger("sftprep")
     logger.setLevel(logging.INFO)
-    logger.addHandler(report)
+    if not any(getattr(h, "stream", None) is sys.stdout for h in logger.handlers):
+        report = logging.StreamHandler(sys.stdout)
+        report.setFormatter(logging.Formatter("%(message)s"))
+        logger.addHandler(report)
     existing = SparkSession.getActiveSession()
     spark = build_session()
     try:

@@ -135,3 +135,12 @@ def test_job_writes_empty_splits_with_schema(spark):
     for split in ("validation", "test"):
         df = spark.read.parquet(f"{out}/{split}")
         assert df.columns == list(OUTPUT_COLUMNS) and df.count() == 0
+
+
+def test_read_split_narrows_columns_and_reads_one_folder(spark, job):
+    out, _, _ = job
+    df = outputs.read_split(spark, out, "validation", columns=["text", "output_len"])
+    assert df.columns == ["text", "output_len"]
+    assert df.count() == spark.read.parquet(f"{out}/validation").count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "validation" in plan and "/train" not in plan and "ReadSchema: struct<text:string,output_len:int>" in plan

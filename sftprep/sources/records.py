@@ -82,13 +82,19 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
 def file_shape(content: Column) -> Column:
     """Why a file is not one JSON array of objects, or null when it is.
 
-    ``unparsable``: not exactly one well-formed JSON value.  Wrapping the text
-    in brackets turns one value into a one-element array and makes several
-    values, or a broken one, fail to parse.
+    ``unparsable``: not exactly one well-formed JSON value.  Wrapped in
+    brackets, one value becomes a one-element array, while several values or
+    a broken one fail to parse.  A value followed by text that closes the
+    bracket early (``{...}] [``) parses to one element too, so the text is
+    also wrapped as ``[text,0]``, which holds exactly two elements only when
+    the text is a single value.
     ``not_array``: one value, but not an array.
     ``non_object_element``: an array with an element that is not an object.
     """
-    single = F.size(F.from_json(F.concat(F.lit("["), content, F.lit("]")), T.ArrayType(T.StringType()))) == 1
+    as_list = T.ArrayType(T.StringType())
+    alone = F.size(F.from_json(F.concat(F.lit("["), content, F.lit("]")), as_list)) == 1
+    paired = F.size(F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), as_list)) == 2
+    single = alone & paired
     is_array = content.rlike(r"^[ \t\n\r]*\[")
     objects = F.from_json(content, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     return (

@@ -25,6 +25,7 @@ CASES = {
     "mixed.json": ('[{"instruction": "a"}, 5]', [(None, None, None)], "non_object_element"),
     "lines.json": ('{"instruction": "a"}\n{"instruction": "b"}\n', [("a", None, None)], "unparsable"),
     "object.json": ('{"instruction": "solo", "output": "x"}', [("solo", None, "x")], "not_array"),
+    "closed.json": ('{"instruction": "a"}] [', [("a", None, None)], "unparsable"),
     "pretty.json": (json.dumps([{"output": "\u00e9\u3000", "instruction": "q"}], indent=2, ensure_ascii=True),
                     [("q", None, "\u00e9\u3000")], None),
 }

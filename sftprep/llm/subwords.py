@@ -7,16 +7,23 @@ together.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sftprep.llm.textbytes import SPACE, chunks, text_bytes
 
+# Fragments handed to the tokenizer at once; its results take about a kilobyte each.
+FRAGMENTS = 5000
+# Bytes of text within which each distinct fragment is encoded once.
+DISTINCT_BYTES = 1 << 23
+
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
 
@@ -81,10 +88,14 @@ def encode_texts(texts: pa.Array, tokenizer, cuts: np.ndarray) -> pa.Array:
     """Token ids of each text."""
     parts, offsets = fragments(texts, cuts)
     coded = parts.dictionary_encode()
-    ids = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.array([len(x) for x in ids], np.int64)
+    lengths, flat = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+    for i in range(0, len(coded.dictionary), FRAGMENTS):
+        words = coded.dictionary.slice(i, FRAGMENTS).to_pylist()
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        lengths.append(np.array([len(x) for x in ids], np.int64))
+        flat.append(np.array([i for x in ids for i in x], np.int32))
+    lengths, flat = np.concatenate(lengths), np.concatenate(flat)
     starts = np.concatenate([[0], np.cumsum(lengths)])
-    flat = np.fromiter((i for x in ids for i in x), np.int32, int(starts[-1]))
 
     which = coded.indices.to_numpy(zero_copy_only=False)
     counts = lengths[which] if len(which) else np.zeros(0, np.int64)
@@ -102,18 +113,35 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(vocabulary.serialized)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for texts in batches:
-            parts = [encode_texts(part, tokenizer, vocabulary.cuts) for part in chunks(texts, 1 << 23)]
+            parts = [encode_texts(part, tokenizer, vocabulary.cuts) for part in chunks(texts, DISTINCT_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encoded(text)
 
 
+def decode_ids(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The text of each list of ids; ``tokens`` has the bytes of each id, and an empty entry at its end."""
+    ids = lists.flatten()
+    known = pc.and_kleene(pc.greater_equal(ids, 0), pc.less(ids, len(tokens) - 1))
+    spelled = tokens.take(pc.if_else(pc.fill_null(known, False), ids, len(tokens) - 1))
+    _, ends, data = spelled.buffers()
+    ends = np.frombuffer(ends, np.int64)[spelled.offset : spelled.offset + len(spelled) + 1]
+    counts = pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False)
+    ends = ends[np.concatenate([[0], np.cumsum(counts)])]
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:  # ids may end amid a character
+        return pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+
+
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of token ids, special tokens included; null ids give an empty text.
 
@@ -122,11 +150,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = dict(enumerate(vocabulary.tokens))
+        tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
         for lists in batches:
-            yield pa.array(
-                [b"".join([tokens.get(i, b"") for i in x or ()]).decode("utf-8", "replace") for x in lists.to_pylist()],
-                pa.string(),
-            )
+            parts = [decode_ids(lists.slice(i, 500), tokens) for i in range(0, len(lists), 500)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decoded(ids)

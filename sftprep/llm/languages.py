@@ -12,10 +12,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sftprep.llm.textbytes import chunks, odd_numbers, text_bytes
+from sftprep.llm.words import in_sample
 
 UNDETERMINED = "und"
 # Languages by family; one that is missing here is a family of its own.
@@ -26,7 +27,7 @@ FAMILIES = {
 }
 FAMILY = {language: family for family, languages in FAMILIES.items() for language in languages}
 FEATURES = 4096
-# At most this many documents are learned from, as many of each language as there is room for.
+# About this many documents are learned from at most, as many of each language as there is room for.
 SAMPLE_ROWS = 3000
 
 
@@ -132,17 +133,18 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     named = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     known = named.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    each = max(1, sample_rows // max(1, known.select("lang").distinct().count()))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    # At most sample_rows ids, so that every task can hold them all.
-    chosen = F.broadcast(known.withColumn("turn", turn).where(F.col("turn") <= each).select("id").distinct())
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    total = F.element_at(F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]), F.col("lang"))
+    wanted = in_sample(F.col("id"), max(1, sample_rows // len(counts)), total)
 
     @F.arrow_udf("binary")
     def feature_rows(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for part in chunks(texts) for row in features(part)], pa.binary())
 
     texts = named.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = texts.join(chosen, "id", "left_semi").select("lang", feature_rows("text").alias("row")).toArrow()
+    rows = texts.where(wanted).select("lang", feature_rows("text").alias("row")).toArrow()
     if not len(rows):
         return None
     x = np.frombuffer(b"".join(rows["row"].to_pylist()), np.float32).reshape(len(rows), -1)

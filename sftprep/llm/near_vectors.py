@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from sftprep.llm.components import connected_components, local_roots
 from sftprep.llm.storage import stored
-from sftprep.llm.words import wide_hash
+from sftprep.llm.words import in_sample, wide_hash
 
 SIMILARITY = 0.93
 RECALL = 0.995
-# Codebooks are fitted on at most this many vectors; every vector is indexed.
+# Codebooks are fitted on about this many vectors at most; every vector is indexed.
 SAMPLE_ROWS = 20_000
 # Cells are made as many as give each about this many vectors.
 VECTORS_PER_CELL = 64
@@ -172,7 +172,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     label link with nothing.  Rows that repeat an id are one vector.  Other
     columns are ignored.
 
-    The index is fitted on ``sample_rows`` vectors chosen by a hash of their
+    The index is fitted on about ``sample_rows`` vectors chosen by a hash of their
     ids, and holds every vector.  A cell with very many vectors is compared
     block by block, without a cap.
     """
@@ -186,13 +186,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
 
     good = rows.where("usable")
-    sample = good.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+    total = good.count()
+    sample = good.where(in_sample(F.col("vec_id"), sample_rows, total)).select("vec_id", "vector").toArrow()
     if not len(sample):
         return rows.select("vec_id", *alone)
+    sample = sample.sort_by("vec_id")
     lengths = np.asarray(sample["vector"].combine_chunks().value_lengths())
     length = int(np.bincount(lengths).argmax())
     picked = matrix(sample["vector"].combine_chunks().filter(pa.array(lengths == length)))
-    books = fit_codebooks(picked, good.count(), similarity, recall)
+    books = fit_codebooks(picked, total, similarity, recall)
 
     fits = F.col("usable") & (F.size("vector") == length)
     copies = good.where(fits).groupBy("label", *[h.alias(n) for h, n in zip(wide_hash(F.col("vector")), VECTOR)]).agg(

@@ -12,16 +12,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sftprep.llm.textbytes import chunks, hash_words, text_bytes, word_starts
+from sftprep.llm.words import in_sample
 
 # Bytes of ASCII that are no letters and no digits stand between words.
 BETWEEN = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 # Beginnings of words, in bytes, that count as features beside the whole words.
 PREFIXES = (4, 5, 6)
-# At most this many labelled documents are learned from, half of them positive if there are as many.
+# About this many labelled documents are learned from at most, half of them positive if there are as many.
 SAMPLE_ROWS = 4000
 # For each category, the features that tell its documents best from the others are offered to its model.
 OFFERED = 500
@@ -149,9 +150,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
     counts = {r[0]: r[1] for r in known.groupBy(target).count().collect()}
     if not counts.get(0) or not counts.get(1):
         return []
-    turn = F.row_number().over(Window.partitionBy(target).orderBy(F.xxhash64("id"), "id"))
-    # At most sample_rows rows, so that every task can hold them all.
-    chosen = F.broadcast(known.withColumn("turn", turn).where(F.col("turn") <= sample_rows // 2).drop("turn"))
+    total = F.when(F.col(target) == 1, counts[1]).otherwise(counts[0])
+    # About sample_rows rows, so that every task can hold them all.
+    chosen = F.broadcast(known.where(in_sample(F.col("id"), sample_rows // 2, total)))
 
     @F.arrow_udf("array<bigint>")
     def distinct_features(texts: pa.Array) -> pa.Array:

@@ -31,3 +31,11 @@ def single_spaced(text: Column) -> Column:
 def wide_hash(*cols: Column) -> list[Column]:
     """Two independent 64-bit hashes of the columns, which together tell any two values apart."""
     return [F.xxhash64(F.lit(seed), *cols) for seed in (1, 2)]
+
+
+def in_sample(key: Column, wanted: int, total: int | Column) -> Column:
+    """Whether a row is in a sample of about ``wanted`` rows out of ``total``, chosen by a hash of its key.
+
+    Every task decides alone, so drawing the sample moves no other rows.
+    """
+    return F.pmod(F.xxhash64(F.lit(3), key), F.lit(1 << 30)) / F.lit(1 << 30) * total < wanted

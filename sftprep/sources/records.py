@@ -12,7 +12,7 @@ permissive JSON reading:
 * content that does not parse, an array holding a non-object element, or
   any other top-level value gives one record with every field null;
 * only the exact keys ``instruction``, ``input`` and ``output`` are read;
-  numbers and booleans arrive as their JSON text, arrays and objects as
+  numbers and booleans arrive as they are written, arrays and objects as
   compact JSON text.
 """
 
@@ -23,6 +23,11 @@ from pyspark.sql import types as T
 from sftprep.schema import FIELDS, RAW_RECORD
 
 RECORD_ARRAY = T.ArrayType(RAW_RECORD)
+# A field whose value is a bare number, which is quoted to keep its digits as they were written.
+NUMBER_VALUE = (
+    rf'("(?:{"|".join(FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+)
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The same records with each field kept as a variant, which remembers its JSON type.
 TYPED_RECORD_ARRAY = "array<struct<instruction:variant,input:variant,output:variant>>"
 
@@ -31,6 +36,25 @@ def _null_record() -> Column:
     return F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
 
 
+def _has_null(array: Column) -> Column:
+    """Whether an array has an element that was no object."""
+    return F.exists(array, lambda x: x.isNull())
+
+
+def _with_number_text(content: Column, parsed: Column) -> Column:
+    """Records as parsed, with numbers as they stand in the file: 2.50 stays 2.50.
+
+    Arrays and objects keep the value parsed first, as quoting would also change fields inside them.
+    """
+    quoted = F.from_json(F.regexp_replace(content, NUMBER_VALUE, '$1"$2"'), RECORD_ARRAY)
+    nested = r"^[\[{]"
+    picked = F.zip_with(
+        parsed, quoted,
+        lambda a, b: F.struct(*[F.when(a[f].rlike(nested), a[f]).otherwise(b[f]).alias(f) for f in FIELDS]),
+    )
+    return F.when(content.rlike(NUMBER_VALUE), picked).otherwise(parsed)
+
+
 def parse_records(content: Column, mode: str = "PERMISSIVE", schema: T.StructType = RAW_RECORD) -> Column:
     """Array of record structs from one file's text, against a fixed ``schema``.
 
@@ -41,11 +65,13 @@ def parse_records(content: Column, mode: str = "PERMISSIVE", schema: T.StructTyp
     if mode.upper() == "FAILFAST":
         return F.from_json(content, array, {"mode": "FAILFAST"})
     parsed = F.from_json(content, array)
+    broken = parsed.isNull() | _has_null(parsed)
     if schema == RAW_RECORD:
         empty = _null_record()
+        parsed = _with_number_text(content, parsed)
     else:
         empty = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
-    return F.when(parsed.isNull(), empty).otherwise(parsed)
+    return F.when(broken, empty).otherwise(parsed)
 
 
 def records_from_files(files: DataFrame, content: str = "content", keep=("file_path",),
@@ -54,13 +80,18 @@ def records_from_files(files: DataFrame, content: str = "content", keep=("file_p
     return files.select(*keep, F.inline(parse_records(F.col(content), mode, schema)))
 
 
+def plain_path(path: Column) -> Column:
+    """A file's path as it is named in its folder, without percent-encoding."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed files under ``path`` (a folder or glob), one row per file, with its text."""
     return (
         spark.read.format("text")
         .option("wholetext", "true")
         .load(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
+        .select(plain_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
     )
 
 
@@ -92,15 +123,15 @@ def file_shape(content: Column) -> Column:
     ``non_object_element``: an array with an element that is not an object.
     """
     as_list = T.ArrayType(T.StringType())
-    alone = F.size(F.from_json(F.concat(F.lit("["), content, F.lit("]")), as_list)) == 1
-    paired = F.size(F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), as_list)) == 2
+    alone = F.size(F.from_json(F.concat(F.lit("["), content, F.lit("]")), as_list, STRICT_JSON)) == 1
+    paired = F.size(F.from_json(F.concat(F.lit("["), content, F.lit(",0]")), as_list, STRICT_JSON)) == 2
     single = alone & paired
     is_array = content.rlike(r"^[ \t\n\r]*\[")
     objects = F.from_json(content, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
     return (
         F.when(~F.coalesce(single, F.lit(False)), F.lit("unparsable"))
         .when(~is_array, F.lit("not_array"))
-        .when(objects.isNull(), F.lit("non_object_element"))
+        .when(objects.isNull() | _has_null(objects), F.lit("non_object_element"))
     )
 
 
@@ -117,12 +148,14 @@ def read_objects(content: Column, value_type: str = "variant") -> Column:
     """
     as_array = F.from_json(content, f"array<map<string,{value_type}>>")
     first = F.from_json(content, f"map<string,{value_type}>")
-    return F.coalesce(as_array, F.when(first.isNotNull(), F.array(first)), F.array())
+    found = F.coalesce(as_array, F.when(first.isNotNull(), F.array(first)), F.array())
+    return F.when(_has_null(found), F.array()).otherwise(found)
 
 
 def non_string_fields(files: DataFrame, content: str = "content", keep=("file_path",)) -> DataFrame:
     """Per file and field, records whose value arrived as a number, boolean, array or object."""
-    typed = files.select(*keep, F.inline(F.from_json(F.col(content), TYPED_RECORD_ARRAY)))
+    array = F.from_json(F.col(content), TYPED_RECORD_ARRAY)
+    typed = files.select(*keep, F.inline(F.when(~_has_null(array), array)))
     kinds = typed.select(
         *keep,
         F.inline(

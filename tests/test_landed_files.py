@@ -26,6 +26,17 @@ CASES = {
     "lines.json": ('{"instruction": "a"}\n{"instruction": "b"}\n', [("a", None, None)], "unparsable"),
     "object.json": ('{"instruction": "solo", "output": "x"}', [("solo", None, "x")], "not_array"),
     "closed.json": ('{"instruction": "a"}] [', [("a", None, None)], "unparsable"),
+    "null element.json": ('[{"instruction": "a"}, null]', [(None, None, None)], "non_object_element"),
+    "only+null.json": ("[null]", [(None, None, None)], "non_object_element"),
+    "blank.json": ("[{}]", [(None, None, None)], None),
+    "numbers.json": (
+        '[{"instruction": 2.50, "input": 1e3, "output": 0.12345678901234567890123},'
+        ' {"instruction": 1E400, "input": {"output": 2.50}, "output": "\\"input\\": 2.50, "}]',
+        [("2.50", "1e3", "0.12345678901234567890123"), ("1E400", '{"output":2.5}', '"input": 2.50, ')],
+        None,
+    ),
+    "quotes.json": ("[{'instruction': 'a'}]", [("a", None, None)], "unparsable"),
+    "nan.json": ('[{"other": NaN}]', [(None, None, None)], "unparsable"),
     "pretty.json": (json.dumps([{"output": "\u00e9\u3000", "instruction": "q"}], indent=2, ensure_ascii=True),
                     [("q", None, "\u00e9\u3000")], None),
 }
@@ -69,9 +80,10 @@ def test_quarantine_reasons(spark):
 def test_unknown_keys_and_non_string_fields(spark):
     table = spark.createDataFrame([(n, c) for n, (c, _, _) in CASES.items()], "file_path string, content string")
     keys = {(r.file_path, r.extra_key): r["count"] for r in rec.unknown_keys(table).collect()}
-    assert keys == {("keys.json", "extra"): 1, ("keys.json", "Input"): 1}
+    assert keys == {("keys.json", "extra"): 1, ("keys.json", "Input"): 1, ("nan.json", "other"): 1}
     odd = {(r.file_path, r.field): r["count"] for r in rec.non_string_fields(table).collect()}
-    assert odd == {("typed.json", "instruction"): 1, ("typed.json", "input"): 1, ("typed.json", "output"): 1}
+    assert odd == {("typed.json", "instruction"): 1, ("typed.json", "input"): 1, ("typed.json", "output"): 1,
+                   ("numbers.json", "instruction"): 2, ("numbers.json", "input"): 2, ("numbers.json", "output"): 1}
 
 
 def test_failfast_mode_rejects_a_broken_file(spark):

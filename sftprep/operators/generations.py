@@ -92,10 +92,11 @@ def compare_responses(decoded: DataFrame, references: DataFrame) -> DataFrame:
     """Pair each completion with its record's prepared output.
 
     ``decoded`` holds one row per completion; ``references`` one row per
-    record id with its ``output``.  The join is an equi-join on the record
-    id; adaptive execution splits a record prompted unusually often.
+    record id with its ``output`` and ``output_len``.  The join is an equi-join
+    on the record id; where both sides are shuffled for it, adaptive execution
+    splits a record prompted unusually often.
     """
-    refs = references.select("record_id", F.col("output").alias("reference"))
+    refs = references.select("record_id", F.col("output").alias("reference"), "output_len")
     joined = decoded.join(refs, "record_id", "left")
     match = F.when(
         F.col("response").isNotNull() & F.col("reference").isNotNull(),
@@ -109,5 +110,22 @@ def compare_responses(decoded: DataFrame, references: DataFrame) -> DataFrame:
         "reference",
         match.alias("exact_match"),
         _words_or_null("response").alias("response_words"),
-        _words_or_null("reference").alias("reference_words"),
+        F.col("output_len").alias("reference_words"),
+    )
+
+
+def evaluate_models(compared: DataFrame) -> DataFrame:
+    """Per model and split, how often responses equal their reference, and the mean lengths of both.
+
+    ``compared`` holds rows of ``compare_responses`` with a ``split``.  Only
+    completions with a response and a reference are scored.
+    """
+    scored = F.col("exact_match").isNotNull()
+    return compared.groupBy("model", "split").agg(
+        F.count(F.lit(1)).alias("generations"),
+        F.count("exact_match").alias("scored"),
+        F.count_if("exact_match").alias("exact_matches"),
+        F.avg(F.col("exact_match").cast("double")).alias("exact_match_rate"),
+        F.avg(F.when(scored, F.col("response_words"))).alias("mean_response_words"),
+        F.avg(F.when(scored, F.col("reference_words"))).alias("mean_reference_words"),
     )

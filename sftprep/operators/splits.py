@@ -146,26 +146,17 @@ def training_examples(df: DataFrame, end_marker: str = END_MARKER, split: str |
     return rows.withColumn("text", _training_text("text", end_marker))
 
 
-def cross_split_duplicates(df: DataFrame, cols=FIELDS) -> DataFrame:
+def cross_split_duplicates(df: DataFrame, cols=FIELDS, names=SPLITS) -> DataFrame:
     """Examples, equal in every field, found in more than one split.
 
-    The first pass shuffles only a 16-byte digest of each example and its
-    split, not the text: the set of splits per digest holds at most one entry
-    per split name, so a hot example stays one small row per task.  Only
-    examples whose digest spans several splits are then regrouped on their
-    exact text, so a digest collision can never merge different examples.
+    One grouping on the exact text.  The splits seen are kept as one bit each,
+    so every task reduces an example to a single row before the shuffle,
+    however often it is repeated.
     """
-    digest = F.unhex(F.md5(content_key(cols)))
-    keyed = df.select(*cols, "split", digest.alias("_digest"))
-    leaking = (
-        keyed.groupBy("_digest")
-        .agg(F.count_distinct("split").alias("_n"))
-        .where(F.col("_n") > F.lit(1))
-        .select("_digest")
-    )
-    candidates = keyed.join(leaking, "_digest", "left_semi")
-    return (
-        candidates.groupBy(*cols)
-        .agg(F.sort_array(F.collect_set("split")).alias("splits"), F.count(F.lit(1)).alias("rows"))
-        .where(F.size("splits") > F.lit(1))
+    bits = {name: 1 << i for i, name in enumerate(names)}
+    bit = F.coalesce(*[F.when(F.col("split") == name, F.lit(b)) for name, b in bits.items()])
+    seen = df.select(*cols, bit.alias("_bit")).groupBy(*cols).agg(
+        F.bit_or("_bit").alias("_bits"), F.count(F.lit(1)).alias("rows")
     )
+    held = F.array_compact(F.array(*[F.when(F.col("_bits").bitwiseAND(b) > 0, F.lit(n)) for n, b in sorted(bits.items())]))
+    return seen.where(F.bit_count("_bits") > 1).select(*cols, held.alias("splits"), "rows")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sftprep.operators import generations as gen
-from sftprep.plans.records import prepared
+from sftprep.operators.splits import assign_splits_hash
+from sftprep.plans.records import measured
 from sftprep.plans.tokens import vocab
 from sftprep.sources.tables import read_table
 
@@ -32,5 +33,12 @@ def echo_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def compare_responses(spark: SparkSession, root: str) -> DataFrame:
     """Each completion beside its record's prepared response."""
     decoded = gen.one_per_key(decode_generations(spark, root), "generation_id")
-    refs = gen.one_per_key(prepared(spark, root).select("record_id", "output"), "record_id")
+    # Copies of a record are equal.  Dropping them by text too leaves the join its own shuffle,
+    # in which Spark can split a record with very many completions.
+    refs = measured(spark, root).select("record_id", "output", "output_len").dropDuplicates(["record_id", "output"])
     return gen.compare_responses(decoded, refs)
+
+
+def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
+    """Exact-match rate and response length of each model, apart for each split of the records."""
+    return gen.evaluate_models(assign_splits_hash(compare_responses(spark, root)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sftprep.operators import stats
-from sftprep.plans.records import prepared
+from sftprep.plans.records import measured, prepared
 
 
 def describe_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -13,7 +13,7 @@ def describe_lengths(spark: SparkSession, root: str) -> DataFrame:
 
 def length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Prepared examples per ten-word bucket of instruction length, ascending."""
-    return stats.length_histogram(prepared(spark, root))
+    return stats.length_histogram(measured(spark, root, ("instruction",)))
 
 
 def length_histograms_all(spark: SparkSession, root: str) -> DataFrame:

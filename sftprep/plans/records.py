@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import inference_prompt as _inference_prompt
 from sftprep.functions.prompts import render_prompt as _render_prompt
 from sftprep.operators import clean, measure, prepare
@@ -23,14 +22,9 @@ PREPARED_COLUMNS = (
 
 
 def records(spark: SparkSession, root: str, columns=None) -> DataFrame:
-    """``instruction_records``, optionally narrowed to ``columns`` and spread over every core.
-
-    Narrowing first keeps the spreading shuffle to the columns the job reads.
-    """
+    """``instruction_records``, optionally narrowed to ``columns``."""
     table = read_table(spark, root, "instruction_records")
-    if columns is None:
-        return table
-    return spread(table.select(*columns))
+    return table if columns is None else table.select(*columns)
 
 
 def prepared(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +33,17 @@ def prepared(spark: SparkSession, root: str) -> DataFrame:
     return prepare.prepare_records(rows).select(*PREPARED_COLUMNS)
 
 
+def measured(spark: SparkSession, root: str, lengths: tuple[str, ...] = ()) -> DataFrame:
+    """The prepared examples' ids, required fields and word counts, for jobs that only count.
+
+    Counts the response, which decides what is kept, and the fields in
+    ``lengths``; the optional context is neither read nor measured.
+    """
+    rows = clean.require_text(records(spark, root, ("record_id", "instruction", "output")))
+    trimmed = clean.trim_text(rows, cols=clean.REQUIRED)
+    return measure.with_lengths_within(trimmed, cols=(*lengths, "output"))
+
+
 def require_text(spark: SparkSession, root: str) -> DataFrame:
     """Records whose instruction and output hold something besides spaces; all columns as delivered."""
     return clean.require_text(records(spark, root))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sftprep.operators import splits, stats
-from sftprep.plans.records import prepared
+from sftprep.plans.records import measured, prepared
 
 
 def assign_splits_hash(spark: SparkSession, root: str) -> DataFrame:
@@ -23,12 +23,12 @@ def assign_splits_random(spark: SparkSession, root: str) -> DataFrame:
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split of one random assignment, computed in the same pass that assigns them."""
-    return stats.split_sizes(splits.assign_splits_random(prepared(spark, root)))
+    return stats.split_sizes(splits.assign_splits_random(measured(spark, root)))
 
 
 def split_sizes_hash(spark: SparkSession, root: str) -> DataFrame:
     """Rows per split of the record-id-keyed assignment; an empty split gives 0."""
-    return stats.split_sizes(splits.assign_splits_hash(prepared(spark, root)))
+    return stats.split_sizes(splits.assign_splits_hash(measured(spark, root)))
 
 
 def describe_lengths_by_split(spark: SparkSession, root: str) -> DataFrame:

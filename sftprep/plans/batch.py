@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import render_prompt
 from sftprep.functions.text import is_filled, trim_spaces, word_count
 from sftprep.operators import splits as split_ops
@@ -52,18 +51,20 @@ def landed_files(spark: SparkSession, path: str, input_format: str = "json") ->
 def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS, mode: str = "PERMISSIVE") -> DataFrame:
     """Every record read, cleaned and measured, with ``drop_reason`` null when kept.
 
-    ``file_reason`` says why the record's file is not one array of objects.
+    ``file_reason`` says why the record's file is not one array of objects.  A
+    file without records keeps one row, whose ``pos`` is null.
     """
     raw = files.select(
         "file_path",
         rec.file_shape(F.col("content")).alias("file_reason"),
-        F.inline(rec.parse_records(F.col("content"), mode)),
-    )
+        F.posexplode_outer(rec.parse_records(F.col("content"), mode)).alias("pos", "record"),
+    ).select("file_path", "file_reason", "pos", "record.*")
     blank_instruction = ~is_filled("instruction")
     blank_output = ~is_filled("output")
     cleaned = raw.select(
         "file_path",
         "file_reason",
+        "pos",
         blank_instruction.alias("_bi"),
         blank_output.alias("_bo"),
         *[trim_spaces(c).alias(c) for c in ("instruction", "output")],
@@ -87,13 +88,13 @@ def prepare_dataset(
     weights=SPLIT_WEIGHTS,
     seed: int = SEED,
     max_len: int = MAX_OUTPUT_WORDS,
-    min_partitions: int | None = None,
     mode: str = "PERMISSIVE",
 ) -> JobResult:
     """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
     output = output.rstrip("/")
-    files = spread(landed_files(spark, input, input_format), min_partitions)
-    measured = measure_records(files, max_len, mode).persist(StorageLevel.MEMORY_AND_DISK)
+    files = landed_files(spark, input, input_format)
+    rows = measure_records(files, max_len, mode).persist(StorageLevel.MEMORY_AND_DISK)
+    measured = rows.where(F.col("pos").isNotNull())
     try:
         counts = measured.agg(
             F.count(F.lit(1)).alias("loaded"),
@@ -114,7 +115,7 @@ def prepare_dataset(
             F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"),
         )
         rejected = (
-            measured.where(F.col("file_reason").isNotNull())
+            rows.where(F.col("file_reason").isNotNull())
             .select("file_path", F.col("file_reason").alias("reason"))
             .distinct()
         )
@@ -150,7 +151,7 @@ def prepare_dataset(
             for done in [pool.submit(w) for w in writes]:
                 done.result()
     finally:
-        measured.unpersist()
+        rows.unpersist()
     sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}
     for n in SPLITS:
         log.info("%s size: %d", n, sizes[n])

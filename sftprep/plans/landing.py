@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftprep.functions.parallel import spread
 from sftprep.operators import prepare
 from sftprep.session import work_dir
 from sftprep.sources import records as rec
@@ -11,8 +10,8 @@ from sftprep.sources.tables import read_table
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files, spread over every core: each file is parsed in one task."""
-    return spread(read_table(spark, root, "record_files").select("file_path", "content"))
+    """The landed files; each is parsed in one task."""
+    return read_table(spark, root, "record_files").select("file_path", "content")
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,6 @@ from sftprep.streaming import jobs
 from sftprep.streaming.sources import single_table_glob, table_stream
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     return table_stream(spark, single_table_glob(path), spark.read.parquet(path).schema)
@@ -22,7 +18,7 @@ def stream_prepare_records(spark: SparkSession, root: str) -> DataFrame:
     """Prepared examples appended to a sink as records stream in; the sink read back."""
     area = work_dir(spark, "stream_prepare_records")
     q = jobs.stream_prepare_records(
-        _stream_of(spark, root, "instruction_records"), f"{area}/sink", f"{area}/checkpoint", parallelism=_cores(spark)
+        _stream_of(spark, root, "instruction_records"), f"{area}/sink", f"{area}/checkpoint"
     )
     jobs.finish(q)
     return spark.read.parquet(f"{area}/sink")
@@ -32,7 +28,7 @@ def stream_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Running instruction-length histogram over streamed records, kept in checkpointed state."""
     area = work_dir(spark, "stream_length_histogram")
     q = jobs.stream_length_histogram(
-        _stream_of(spark, root, "instruction_records"), f"{area}/table", f"{area}/checkpoint", parallelism=_cores(spark)
+        _stream_of(spark, root, "instruction_records"), f"{area}/table", f"{area}/checkpoint"
     )
     jobs.finish(q)
     return spark.read.parquet(f"{area}/table").orderBy("bucket")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sftprep.functions.parallel import spread
 from sftprep.functions.prompts import inference_prompt as _inference_prompt
 from sftprep.functions.tokens import ByteVocab, encode_bytes, load_byte_vocab
 from sftprep.operators import measure
@@ -32,7 +31,7 @@ def training_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_text(spark: SparkSession, root: str) -> DataFrame:
-    hashed = split_ops.assign_splits_hash(spread(prepared(spark, root)))
+    hashed = split_ops.assign_splits_hash(prepared(spark, root))
     return split_ops.training_examples(hashed, END_MARKER).select("record_id", "text")
 
 
@@ -67,7 +66,7 @@ def train_token_budget(spark: SparkSession, root: str) -> DataFrame:
 
 def inference_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Tokenized inference prompts of the held-out test records, uncapped, no marker."""
-    hashed = split_ops.assign_splits_hash(spread(prepared(spark, root)))
+    hashed = split_ops.assign_splits_hash(prepared(spark, root))
     test = hashed.where(F.col("split") == "test").select("record_id", _inference_prompt().alias("prompt"))
     ids = encode_bytes("prompt", vocab(spark, root))
     return test.select("record_id", "prompt", ids.alias("prompt_ids")).withColumn(

@@ -53,15 +53,6 @@ def finish(*queries: StreamingQuery) -> None:
         q.awaitTermination()
 
 
-def spread_batches(df: DataFrame, parallelism: int | None) -> DataFrame:
-    """Round-robin each micro-batch over ``parallelism`` tasks before text-heavy work.
-
-    A batch of a few files arrives in a few partitions; large batches gain
-    nothing and callers pass None.
-    """
-    return df.repartition(parallelism) if parallelism else df
-
-
 def prepare_records_stream(records: DataFrame) -> DataFrame:
     """Prepared examples of a record stream; row-wise, so batching does not matter."""
     return prepare.prepare_records(records).select(*PREPARED_COLUMNS)
@@ -72,23 +63,19 @@ def prepared_records_from_files(files: DataFrame) -> DataFrame:
     return prepare.prepare_records(rec.records_from_files(files))
 
 
-def stream_prepare_records(records: DataFrame, sink: str, checkpoint: str, parallelism: int | None = None,
-                           **trigger) -> StreamingQuery:
+def stream_prepare_records(records: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Prepared examples of a record stream appended to a Parquet sink, exactly once."""
-    rows = spread_batches(records, parallelism)
-    return append_to_files(prepare_records_stream(rows), sink, checkpoint, **trigger)
+    return append_to_files(prepare_records_stream(records), sink, checkpoint, **trigger)
 
 
-def stream_length_histogram(records: DataFrame, table: str, checkpoint: str, parallelism: int | None = None,
-                            **trigger) -> StreamingQuery:
+def stream_length_histogram(records: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running instruction-length histogram of the prepared examples."""
-    prepared = prepare.prepare_records(spread_batches(records, parallelism))
+    prepared = prepare.prepare_records(records)
     counts = prepared.groupBy(stats.bucket_of("instruction_len").alias("bucket")).count()
     return replace_table_each_batch(counts, table, checkpoint, **trigger)
 
 
-def stream_decode_generations(generations: DataFrame, vocab: ByteVocab, sink: str, checkpoint: str,
-                              **trigger) -> StreamingQuery:
+def stream_decode_generations(generations: DataFrame, vocab: ByteVocab, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Decoded completions of a generations stream appended to a Parquet sink."""
     decoded = gen.decode_generations(generations, vocab).select(
         "generation_id", "record_id", "model", "n_new_tokens", "response"
@@ -96,16 +83,14 @@ def stream_decode_generations(generations: DataFrame, vocab: ByteVocab, sink: st
     return append_to_files(decoded, sink, checkpoint, **trigger)
 
 
-def stream_ingest_record_files(files: DataFrame, sink: str, checkpoint: str, parallelism: int | None = None,
-                               **trigger) -> StreamingQuery:
+def stream_ingest_record_files(files: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Records of landed files appended to ``sink``; the source log checkpoints which files are done."""
-    return append_to_files(rec.records_from_files(spread_batches(files, parallelism)), sink, checkpoint, **trigger)
+    return append_to_files(rec.records_from_files(files), sink, checkpoint, **trigger)
 
 
-def stream_stage_counts(files: DataFrame, table: str, checkpoint: str, parallelism: int | None = None,
-                        **trigger) -> StreamingQuery:
+def stream_stage_counts(files: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running loaded / cleaned / filtered totals over landed files."""
-    flags = prepare.stage_flags(rec.records_from_files(spread_batches(files, parallelism)))
+    flags = prepare.stage_flags(rec.records_from_files(files))
     totals = flags.agg(
         F.count(F.lit(1)).alias("loaded"),
         F.count_if("cleaned").alias("cleaned"),
@@ -119,8 +104,7 @@ def read_stage_counts(spark: SparkSession, table: str) -> DataFrame:
     return prepare.unpivot_stages(spark.read.parquet(table))
 
 
-def stream_prepare_dataset(files: DataFrame, output: str, checkpoint: str, names=SPLITS,
-                           parallelism: int | None = None, **trigger) -> list[StreamingQuery]:
+def stream_prepare_dataset(files: DataFrame, output: str, checkpoint: str, names=SPLITS, **trigger) -> list[StreamingQuery]:
     """Prepared examples of landed files, appended to ``<output>/<split>`` by content hash.
 
     The content-hash split depends on the row alone, so each split's
@@ -128,7 +112,7 @@ def stream_prepare_dataset(files: DataFrame, output: str, checkpoint: str, names
     sink per split keeps the plain ``<output>/<split>`` layout, and each
     keeps its own checkpoint of the files it has read.
     """
-    assigned = splits.assign_splits_content_hash(prepared_records_from_files(spread_batches(files, parallelism)))
+    assigned = splits.assign_splits_content_hash(prepared_records_from_files(files))
     output = output.rstrip("/")
     return [
         append_to_files(

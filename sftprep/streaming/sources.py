@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sftprep.sources.records import plain_path
+
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet folder (or glob) read as a stream of its files."""
@@ -50,7 +52,7 @@ def landed_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing)
-    path = F.col("_metadata.file_path")
+    path = plain_path(F.col("_metadata.file_path"))
     if base:
         prefix = base.rstrip("/")
         if prefix.startswith("file:"):

@@ -3,7 +3,7 @@
 import pytest
 
 from sftprep.operators import splits
-from sftprep.plans import landing, profile, records
+from sftprep.plans import landing, profile, records, splitting
 from tests.compare import data_dir
 
 
@@ -52,3 +52,12 @@ def test_landing_parse_is_native(spark, root):
     plan = plan_of(landing.read_records(spark, root))
     assert "Python" not in plan
     assert "from_json" in plan or "JsonToStructs" in plan
+
+
+def test_preparing_moves_no_rows(spark, root):
+    assert "Exchange" not in plan_of(records.prepare_records(spark, root))
+
+
+@pytest.mark.parametrize("job", [profile.length_histogram, splitting.split_sizes, splitting.split_sizes_hash])
+def test_counting_jobs_do_not_read_the_context(spark, root, job):
+    assert "input:string" not in plan_of(job(spark, root))

@@ -1,6 +1,5 @@
-"""Session helpers: shared working folders and spreading small inputs."""
+"""Session helpers: shared working folders."""
 
-from sftprep.functions.parallel import spread
 from sftprep.session import checkpoint_root, work_dir
 
 
@@ -12,12 +11,3 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_root(spark):
 
 def test_checkpoint_root_keeps_the_configured_folder(spark):
     assert checkpoint_root(spark) == checkpoint_root(spark) == spark.sparkContext.getCheckpointDir()
-
-
-def test_spread_only_widens_narrow_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 100, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() == max(cores, 1)
-    wide = spark.range(0, 100, 1, cores + 3)
-    assert spread(wide).rdd.getNumPartitions() == cores + 3
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(100))

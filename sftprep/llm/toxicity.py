@@ -27,7 +27,8 @@ SAMPLE_ROWS = 4000
 # For each category, the features that tell its documents best from the others are offered to its model.
 OFFERED = 500
 FOLDS = 3
-THRESHOLD = 0.5
+# Below one half, as a toxic document kept costs more than a clean one lost.
+THRESHOLD = 0.2
 
 
 class Link(NamedTuple):
@@ -61,7 +62,7 @@ class Rows(NamedTuple):
     dense: np.ndarray
 
 
-def fit_logistic(x: Rows, columns: int, y: np.ndarray, penalty: float = 2e-4, rounds: int = 300) -> np.ndarray:
+def fit_logistic(x: Rows, columns: int, y: np.ndarray, penalty: float = 5e-5, rounds: int = 600) -> np.ndarray:
     """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
 
     Weights come in the order sparse columns, dense columns, bias; the bias is not penalised.

@@ -27,8 +27,7 @@ SAMPLE_ROWS = 4000
 # For each category, the features that tell its documents best from the others are offered to its model.
 OFFERED = 500
 FOLDS = 3
-# Below one half, as a toxic document kept costs more than a clean one lost.
-THRESHOLD = 0.2
+THRESHOLD = 0.5
 
 
 class Link(NamedTuple):
@@ -62,12 +61,13 @@ class Rows(NamedTuple):
     dense: np.ndarray
 
 
-def fit_logistic(x: Rows, columns: int, y: np.ndarray, penalty: float = 5e-5, rounds: int = 600) -> np.ndarray:
+def fit_logistic(x: Rows, columns: int, y: np.ndarray, penalty: float = 0.003, rounds: int = 600) -> np.ndarray:
     """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
 
-    Weights come in the order sparse columns, dense columns, bias; the bias is not penalised.
+    The penalty shrinks with the root of the number of rows, as chance differences do.  Weights come in the order sparse columns, dense columns, bias; the bias is not penalised.
     """
     n, extra = len(y), x.dense.shape[1]
+    penalty = penalty / np.sqrt(n)
     weights = np.zeros(columns + extra + 1)
     ahead = weights
     ones = np.bincount(x.row, minlength=n).max(initial=0)

@@ -5,18 +5,15 @@
          -> dropped records and rejected files (quarantine tables)
          -> split 80/10/10 -> train, validation, test (Parquet)
 
-The measured records are persisted once and every output is taken from
-them, so the input is read and parsed a single time; row counts per stage
-come from the same persisted rows.  The split assignment is staged once
-and each split folder is copied from its own partition of the staging
-folder, which is removed afterwards.
+The input is read, parsed and measured once, into a working folder that is
+partitioned by split, with a part of its own for dropped records.  Counts and
+all outputs are taken from there, and the folder is removed afterwards.
 """
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +21,15 @@ from sftprep.functions.prompts import render_prompt
 from sftprep.functions.text import is_filled, trim_spaces, word_count
 from sftprep.operators import splits as split_ops
 from sftprep.operators import stats
-from sftprep.schema import FIELDS, MAX_OUTPUT_WORDS, OUTPUT_COLUMNS, SEED, SPLIT_WEIGHTS, SPLITS
-from sftprep.session import remove_own_folder, work_dir
+from sftprep.schema import FIELDS, LENGTHS, MAX_OUTPUT_WORDS, SEED, SPLIT_WEIGHTS, SPLITS
 from sftprep.sources import outputs
 from sftprep.sources import records as rec
 
 log = logging.getLogger(__name__)
 
+# Where the working folder keeps records that go to no split.
+DROPPED = "dropped"
+
 
 @dataclass
 class JobResult:
@@ -79,6 +78,59 @@ def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS, mode: str
     return measured.withColumn("drop_reason", reason).drop("_bi", "_bo")
 
 
+def place_records(rows: DataFrame, split_method: str, weights=SPLIT_WEIGHTS, seed: int = SEED) -> DataFrame:
+    """Add the ``split`` of every record that is kept; the others are marked as dropped."""
+    if split_method == "random":
+        placed = split_ops.assign_splits_random(rows, weights=weights, seed=seed)
+    elif split_method == "content-hash":
+        whole = [F.coalesce(c, F.lit("")) for c in FIELDS]
+        placed = split_ops.assign_splits_content_hash(rows, cols=whole, weights=weights, seed=seed)
+    else:
+        raise ValueError(f"unknown split method {split_method!r}")
+    is_kept = F.col("pos").isNotNull() & F.col("drop_reason").isNull()
+    return placed.withColumn("split", F.when(is_kept, F.col("split")).otherwise(F.lit(DROPPED)))
+
+
+def write_outputs(staged: DataFrame, output: str, max_len: int) -> JobResult:
+    """Write report, quarantine tables and splits from the measured records, and count the rows of every stage."""
+    spark = staged.sparkSession
+    measured = staged.where(F.col("pos").isNotNull())
+    blank = F.coalesce(F.col("drop_reason").startswith("blank"), F.lit(False))
+    stages = measured.agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_if(~blank).alias("cleaned"),
+        F.count_if(F.col("drop_reason").isNull()).alias("filtered"),
+    ).first().asDict()
+    log.info("records loaded: %d", stages["loaded"])
+    log.info("records after cleaning: %d", stages["cleaned"])
+    log.info("records after length filter (output_len <= %d): %d", max_len, stages["filtered"])
+
+    kept = staged.where(F.col("split") != DROPPED).withColumn("text", render_prompt())
+    dropped = measured.where(F.col("split") == DROPPED).select(
+        "file_path", F.col("drop_reason").alias("reason"), *FIELDS,
+        F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"),
+    )
+    rejected = staged.where(F.col("file_reason").isNotNull()).select("file_path", F.col("file_reason").alias("reason"))
+    # The outputs do not depend on each other, so their jobs are submitted together and share the cores.
+    writes = [
+        lambda: outputs.write_report(stats.eda_report(kept), output),
+        lambda: dropped.write.mode("overwrite").parquet(f"{output}/dropped"),
+        lambda: rejected.distinct().write.mode("overwrite").parquet(f"{output}/rejected_files"),
+        lambda: outputs.copy_splits(kept, output),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+    summary = outputs.read_report(spark, output).select("instruction_len_describe").first()[0]
+    for row, statistic in summary["summary"].items():
+        log.info("words, %s: %s", statistic, ", ".join(f"{c} {summary[c][row]}" for c in LENGTHS))
+    sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}
+    for n in SPLITS:
+        log.info("%s size: %d", n, sizes[n])
+    return JobResult(output=output, stages=stages, splits=sizes)
+
+
 def prepare_dataset(
     spark: SparkSession,
     input: str,
@@ -92,67 +144,6 @@ def prepare_dataset(
 ) -> JobResult:
     """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
     output = output.rstrip("/")
-    files = landed_files(spark, input, input_format)
-    rows = measure_records(files, max_len, mode).persist(StorageLevel.MEMORY_AND_DISK)
-    measured = rows.where(F.col("pos").isNotNull())
-    try:
-        counts = measured.agg(
-            F.count(F.lit(1)).alias("loaded"),
-            F.count_if(~F.col("drop_reason").isin("blank_instruction", "blank_output")
-                       | F.col("drop_reason").isNull()).alias("cleaned"),
-            F.count_if(F.col("drop_reason").isNull()).alias("filtered"),
-        ).first()
-        stages = counts.asDict()
-        log.info("records loaded: %d", stages["loaded"])
-        log.info("records after cleaning: %d", stages["cleaned"])
-        log.info("records after length filter (output_len <= %d): %d", max_len, stages["filtered"])
-
-        kept = measured.where(F.col("drop_reason").isNull()).withColumn("text", render_prompt())
-        dropped = measured.where(F.col("drop_reason").isNotNull()).select(
-            "file_path",
-            F.col("drop_reason").alias("reason"),
-            *FIELDS,
-            F.when(F.col("drop_reason") == "too_long", F.col("output_len")).alias("output_len"),
-        )
-        rejected = (
-            rows.where(F.col("file_reason").isNotNull())
-            .select("file_path", F.col("file_reason").alias("reason"))
-            .distinct()
-        )
-        if split_method == "random":
-            assigned = split_ops.assign_splits_random(kept, weights=weights, seed=seed)
-        elif split_method == "content-hash":
-            assigned = split_ops.assign_splits_content_hash(kept, weights=weights, seed=seed)
-        else:
-            raise ValueError(f"unknown split method {split_method!r}")
-
-        # The assignment is written once, partitioned by split, to a staging
-        # folder of this run; each split is then copied from its own
-        # partition.  A random draw is thus taken exactly once per row, even
-        # if a task is retried or a cached block is recomputed.
-        staging = work_dir(spark, "prepare_dataset-splits")
-
-        def write_splits() -> None:
-            assigned.select("split", *OUTPUT_COLUMNS).write.partitionBy("split").parquet(staging)
-            try:
-                outputs.write_splits(spark.read.parquet(staging), output)
-            finally:
-                remove_own_folder(spark, staging)
-
-        # The outputs read the same persisted rows and do not depend on each
-        # other, so their jobs are submitted together and share the cores.
-        writes = [
-            lambda: outputs.write_report(stats.eda_report(kept), output),
-            lambda: dropped.write.mode("overwrite").parquet(f"{output}/dropped"),
-            lambda: rejected.write.mode("overwrite").parquet(f"{output}/rejected_files"),
-            write_splits,
-        ]
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
-    finally:
-        rows.unpersist()
-    sizes = {n: spark.read.parquet(f"{output}/{n}").count() for n in SPLITS}
-    for n in SPLITS:
-        log.info("%s size: %d", n, sizes[n])
-    return JobResult(output=output, stages=stages, splits=sizes)
+    rows = measure_records(landed_files(spark, input, input_format), max_len, mode)
+    with outputs.staged_by_split(place_records(rows, split_method, weights, seed)) as staged:
+        return write_outputs(staged, output, max_len)

@@ -1,12 +1,15 @@
 """Sinks of the batch job: split directories, the statistics report, quarantine tables."""
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sftprep.schema import OUTPUT_COLUMNS, SPLITS
+from sftprep.session import remove_own_folder, work_dir
 
 REPORT_DIR = "eda_stats"
 
@@ -33,18 +36,11 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def write_splits(df: DataFrame, root: str, names=SPLITS, mode: str = "overwrite", col: str = "split") -> None:
-    """Write ``<root>/<name>`` as Parquet for each split, seven columns in order.
-
-    One write per split keeps the plain directory layout (``partitionBy``
-    would name them ``split=<name>`` and skip an empty split); an empty
-    split is still written with its schema.  Callers persist ``df`` first
-    when it is expensive to recompute.
-    """
-    root = root.rstrip("/")
+def copy_splits(staged: DataFrame, root: str, names=SPLITS, mode: str = "overwrite", columns=OUTPUT_COLUMNS) -> None:
+    """Write each split of a stored table to ``<root>/<name>``; where the table is partitioned by it, that part alone is read."""
 
     def write(name: str) -> None:
-        df.where(F.col(col) == F.lit(name)).select(*OUTPUT_COLUMNS).write.mode(mode).parquet(f"{root}/{name}")
+        staged.where(F.col("split") == name).select(*columns).write.mode(mode).parquet(f"{root.rstrip('/')}/{name}")
 
     # The writes are independent jobs over the same input; submitted together they share the cores.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -52,14 +48,36 @@ def write_splits(df: DataFrame, root: str, names=SPLITS, mode: str = "overwrite"
             done.result()
 
 
+@contextmanager
+def staged_by_split(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` stored once in a working folder, partitioned by ``split``; the folder goes when the block ends."""
+    spark = df.sparkSession
+    path = work_dir(spark, "splits")
+    try:
+        df.write.partitionBy("split").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(spark, path)
+
+
+def write_splits(df: DataFrame, root: str, names=SPLITS, mode: str = "overwrite", columns=OUTPUT_COLUMNS) -> None:
+    """Write ``<root>/<name>`` as Parquet for each value of ``split``; an empty split is written with its schema.
+
+    ``df`` is computed once, into a working folder, and each split is copied
+    from there.  A random split is thus drawn once per row, whatever is retried.
+    """
+    with staged_by_split(df.select("split", *columns)) as staged:
+        copy_splits(staged, root, names, mode, columns)
+
+
 def read_split(spark: SparkSession, root: str, split: str = "train", columns=None) -> DataFrame:
     """Load one written split; only its own directory is read."""
     return spark.read.parquet(f"{root.rstrip('/')}/{split}").select(*(columns or OUTPUT_COLUMNS))
 
 
-def read_splits(spark: SparkSession, root: str, names=SPLITS) -> DataFrame:
+def read_splits(spark: SparkSession, root: str, names=SPLITS, columns=OUTPUT_COLUMNS) -> DataFrame:
     """All written splits with ``split`` naming the directory each row came from."""
-    parts = [read_split(spark, root, n).select(F.lit(n).alias("split"), *OUTPUT_COLUMNS) for n in names]
+    parts = [read_split(spark, root, n, columns).select(F.lit(n).alias("split"), *columns) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -24,17 +24,6 @@ def decode_generations(df: DataFrame, vocab: ByteVocab, prompt_ids: str = "promp
     ).drop("_new")
 
 
-def decode_generations_with(df: DataFrame, tokenizer_json, prompt_ids: str = "prompt_ids",
-                            output_ids: str = "output_ids") -> DataFrame:
-    """``decode_generations`` with a caller-supplied serialized tokenizer instead of a byte vocabulary."""
-    from sftprep.operators.tokenize import model_decode_column
-
-    fresh = df.withColumn("_new", new_ids(prompt_ids, output_ids))
-    return fresh.withColumns(
-        {"n_new_tokens": F.size("_new"), "response": model_decode_column(F.col("_new"), tokenizer_json)}
-    ).drop("_new")
-
-
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` where rows sharing it are copies.
 
@@ -129,3 +118,39 @@ def evaluate_models(compared: DataFrame) -> DataFrame:
         F.avg(F.when(scored, F.col("response_words"))).alias("mean_response_words"),
         F.avg(F.when(scored, F.col("reference_words"))).alias("mean_reference_words"),
     )
+
+
+def compare_before_after(decoded: DataFrame, untuned: str) -> DataFrame:
+    """Each tuned model's latest response to a record beside that of the untuned model.
+
+    ``decoded`` needs ``record_id``, ``model``, ``generation_id``,
+    ``generated_at`` and ``response``; rows without a response are failed
+    completions and don't count.  Records that only one side completed are
+    left out.  A task keeps one response for each record and model before
+    anything is shuffled, so a record prompted very often stays small.
+    """
+    latest = decoded.where(F.col("response").isNotNull()).groupBy("record_id", "model").agg(
+        F.max_by("response", F.struct("generated_at", "generation_id")).alias("response")
+    )
+    is_untuned = F.col("model") == untuned
+    sides = latest.groupBy("record_id").agg(
+        F.max(F.when(is_untuned, F.col("response"))).alias("untuned_response"),
+        F.collect_list(F.when(~is_untuned, F.struct("model", F.col("response").alias("tuned_response")))).alias("tuned"),
+    )
+    return sides.where(F.col("untuned_response").isNotNull()).select("record_id", "untuned_response", F.inline("tuned"))
+
+
+def pending_generations(prompts: DataFrame, logged: DataFrame) -> DataFrame:
+    """The ``record_id, prompt`` rows that each model in the log has yet to complete.
+
+    ``failed_attempts`` counts the completions logged for the pair, all of which failed.
+    """
+    tries = logged.groupBy("model", "record_id").agg(
+        F.count_distinct("generation_id").alias("failed_attempts"),
+        F.bool_or(F.col("output_ids").isNotNull()).alias("completed"),
+    )
+    models = logged.select(F.collect_set("model")).scalar()
+    wanted = prompts.select(F.explode(models).alias("model"), "record_id", "prompt")
+    return wanted.join(tries, ["model", "record_id"], "left").where(~F.coalesce("completed", F.lit(False))).select(
+        "model", "record_id", "prompt", F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts")
+    )

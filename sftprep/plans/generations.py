@@ -1,13 +1,18 @@
 """Jobs over ``generations``: decoding logged completions and judging them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sftprep.functions.prompts import inference_prompt
 from sftprep.operators import generations as gen
 from sftprep.operators.splits import assign_splits_hash
-from sftprep.plans.records import measured
+from sftprep.plans.records import measured, prepared
 from sftprep.plans.tokens import vocab
 from sftprep.sources.tables import read_table
 
+# The model as it was before tuning.
+UNTUNED_MODEL = "base-3b-q4"
+
 
 def logged(spark: SparkSession, root: str) -> DataFrame:
     """The generations table of logged completions."""
@@ -42,3 +47,19 @@ def compare_responses(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Exact-match rate and response length of each model, apart for each split of the records."""
     return gen.evaluate_models(assign_splits_hash(compare_responses(spark, root)))
+
+
+def compare_before_after_tuning(spark: SparkSession, root: str, untuned: str = UNTUNED_MODEL) -> DataFrame:
+    """Each tuned model's response beside the untuned model's, with the record's prompt and reference."""
+    pairs = gen.compare_before_after(gen.decode_generations(logged(spark, root), vocab(spark, root)), untuned)
+    asked = prepared(spark, root).select("record_id", inference_prompt().alias("prompt"), F.col("output").alias("reference"))
+    return pairs.join(gen.one_per_key(asked, "record_id"), "record_id", "left").select(
+        "record_id", "model", "prompt", "reference", "untuned_response", "tuned_response"
+    )
+
+
+def pending_generations(spark: SparkSession, root: str) -> DataFrame:
+    """Prompts of held-out test records that a model has not completed, to resume batch generation."""
+    held_out = assign_splits_hash(prepared(spark, root)).where(F.col("split") == "test")
+    prompts = gen.one_per_key(held_out.select("record_id", inference_prompt().alias("prompt")), "record_id")
+    return gen.pending_generations(prompts, logged(spark, root))

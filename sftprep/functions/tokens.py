@@ -16,10 +16,8 @@ from pyspark.sql import functions as F
 
 from sftprep.functions.text import _col
 
-# A vocabulary table larger than this is not a byte-level vocabulary.
-MAX_VOCAB_ROWS = 1 << 16
 # Piece text of a byte token, such as <0x41> for byte 0x41.
-_BYTE_PIECE = re.compile(r"<0x([0-9A-Fa-f]{2})>")
+_BYTE_PIECE = "^<0x([0-9A-Fa-f]{2})>$"
 
 
 @dataclass(frozen=True)
@@ -40,25 +38,19 @@ class ByteVocab:
 def load_byte_vocab(vocab: DataFrame) -> ByteVocab:
     """Read a ``token_id, piece, byte_value, is_special`` table into a ``ByteVocab``.
 
-    The table is a fixed dimension (256 bytes plus the markers); its size is
-    checked before it is brought to the driver.  A byte token without a
-    ``byte_value`` takes the byte its ``<0xNN>`` piece names.
+    Only byte and special tokens leave the table, whatever else it holds.  A
+    byte token without a ``byte_value`` takes the byte its ``<0xNN>`` piece names.
     """
-    rows = vocab.select("token_id", "piece", "byte_value", "is_special").limit(MAX_VOCAB_ROWS + 1).collect()
-    if len(rows) > MAX_VOCAB_ROWS:
-        raise ValueError("vocabulary too large for a byte-level tokenizer")
+    named = F.conv(F.nullif(F.regexp_extract("piece", _BYTE_PIECE, 1), F.lit("")), 16, 10).cast("int")
+    byte = F.coalesce(F.col("byte_value"), named)
+    rows = vocab.select("token_id", "piece", "is_special", byte.alias("byte"))
     byte_ids = [None] * 256
     specials = {}
-    for r in rows:
+    for r in rows.where(F.col("is_special") | F.col("byte").between(0, 255)).collect():
         if r.is_special:
             specials[r.piece] = int(r.token_id)
-            continue
-        value = r.byte_value
-        if value is None:
-            m = _BYTE_PIECE.fullmatch(r.piece or "")
-            value = int(m.group(1), 16) if m else None
-        if value is not None and 0 <= value < 256:
-            byte_ids[value] = int(r.token_id)
+        else:
+            byte_ids[r.byte] = int(r.token_id)
     if any(i is None for i in byte_ids):
         raise ValueError("vocabulary lacks an id for some byte")
     return ByteVocab(tuple(byte_ids), specials)

@@ -8,27 +8,31 @@ Three ways to assign a split:
 * ``random``: a seeded uniform draw per row, as ``randomSplit`` does, in a
   single projection instead of one sorted pass per split.  Sizes follow the
   weights; which row lands where depends on partitioning.
-* ``replay``: reproduces exactly the rows a ``randomSplit`` over one input
-  partition puts in each split, by giving every row its rank in the sorted
-  order and computing the generator's draw for that rank directly.
+* ``replay``: the rows that ``randomSplit`` itself picks, to reproduce the
+  datasets of a job that used it.
 """
 
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sftprep.functions import seeded
 from sftprep.functions.hashing import content_key, hash_fraction_key, split_by_hash
 from sftprep.functions.prompts import training_text as _training_text
 from sftprep.schema import END_MARKER, FIELDS, SEED, SPLIT_WEIGHTS, SPLITS
-from sftprep.session import checkpoint_root
 
 # Column order of a prepared example at the point where the batch job splits.
 PREPARED_ORDER = ("instruction", "input", "output", "instruction_len", "input_len", "output_len", "text")
 
 
+def cumulative_bounds(weights) -> list[float]:
+    """Bounds between 0 and 1 that cut a uniform draw into shares of the given weights."""
+    if any(w < 0 for w in weights) or sum(weights) <= 0:
+        raise ValueError("weights must be non-negative with a positive sum")
+    return [0.0, *(w / sum(weights) for w in accumulate(weights))]
+
+
 def assign_splits_hash(
     df: DataFrame, key: str = "record_id", weights=SPLIT_WEIGHTS, names=SPLITS, seed: int = SEED
 ) -> DataFrame:
@@ -45,7 +49,7 @@ def assign_splits_content_hash(
 
 def assign_splits_random(df: DataFrame, weights=SPLIT_WEIGHTS, names=SPLITS, seed: int = SEED) -> DataFrame:
     """Add ``split`` from a seeded uniform draw per row; no sort, no shuffle."""
-    bounds = seeded.cumulative_bounds(weights)
+    bounds = cumulative_bounds(weights)
     u = F.rand(seed)
     expr = None
     for name, upper in zip(names[:-1], bounds[1:-1]):
@@ -67,77 +71,15 @@ def assign_splits(df: DataFrame, weights=SPLIT_WEIGHTS, names=SPLITS, seed: int
     raise ValueError(f"unknown split method {method!r}")
 
 
-def _draw_udf(seed: int):
-    @F.pandas_udf(T.DoubleType())
-    def draw(pos: pd.Series) -> pd.Series:
-        return pd.Series(seeded.uniform_at(seed, pos.to_numpy(dtype="uint64")))
-
-    return draw
+def replay_random_split(df: DataFrame, weights=SPLIT_WEIGHTS, names=SPLITS, seed: int = SEED) -> DataFrame:
+    """The prepared columns of ``df`` with the ``split`` that ``randomSplit(weights, seed)`` puts each row in.
 
-
-def with_global_rank(df: DataFrame, order_cols, rank_col: str = "rank") -> DataFrame:
-    """Add the 0-based position of each row in the total order of ``order_cols``.
-
-    The sort is range-partitioned; each partition's offset comes from a
-    per-partition count, a table with one row per partition that is safe to
-    broadcast.  The sorted frame is checkpointed to the shared checkpoint
-    folder, so that the count and the positions read the same partitions
-    and a lost executor does not force a new sort.
+    ``randomSplit`` sorts every partition on all its columns and draws from the
+    seed and the partition's number.  The rows it picks therefore equal those
+    of any other job that splits the same examples read in the same partitions.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    # Persisting first lets the checkpoint write read the sorted rows
-    # instead of sorting them again; the persisted copy is released once
-    # the checkpoint holds them.
-    sorted_rows = ordered.withColumns(
-        {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indexed = sorted_rows.checkpoint(eager=True)
-    finally:
-        sorted_rows.unpersist()
-    sizes = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return (
-        indexed.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
-        .withColumn(rank_col, F.col("_offset") + F.col("_id") - F.col("_first"))
-        .drop("_part", "_id", "_offset", "_first")
-    )
-
-
-def replay_random_split(
-    df: DataFrame,
-    weights=SPLIT_WEIGHTS,
-    names=SPLITS,
-    seed: int = SEED,
-    order_cols=PREPARED_ORDER,
-    tiebreak=("record_id",),
-    partition_index: int = 0,
-) -> DataFrame:
-    """Add ``split`` exactly as ``randomSplit(weights, seed)`` assigns it over one partition.
-
-    ``randomSplit`` sorts each input partition on all its columns and then
-    keeps, for split ``i``, the rows whose ``k``-th draw of a generator
-    seeded ``seed + partition`` lies in ``[bound_i, bound_i+1)``.  For an input
-    read as a single partition (one JSON file), the row with rank ``k`` in the
-    sorted order therefore gets draw ``k``.  ``tiebreak`` columns, absent from
-    the sorted columns, only order rows that are otherwise equal, whose
-    assignment is interchangeable.
-    """
-    bounds = seeded.cumulative_bounds(weights)
-    extra = [c for c in tiebreak if c in df.columns]
-    # Copies equal in every column would all fall in one range of the sort;
-    # a per-row id spreads them, and their order among themselves does not
-    # change which copies land where.
-    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranked = with_global_rank(tagged, list(order_cols) + extra + ["_tie"], "_rank").drop("_tie")
-    u = _draw_udf(seed + partition_index)(F.col("_rank"))
-    expr = None
-    for name, lower, upper in zip(names, bounds[:-1], bounds[1:]):
-        cond = (F.col("_u") >= F.lit(lower)) & (F.col("_u") < F.lit(upper))
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return ranked.withColumn("_u", u).withColumn("split", expr).drop("_rank", "_u")
+    parts = df.select(*PREPARED_ORDER).randomSplit([float(w) for w in weights], seed)
+    return reduce(DataFrame.union, [part.withColumn("split", F.lit(name)) for name, part in zip(names, parts)])
 
 
 def training_examples(df: DataFrame, end_marker: str = END_MARKER, split: str | None = "train") -> DataFrame:

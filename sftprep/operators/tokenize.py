@@ -5,8 +5,7 @@ Two tokenizers are supported:
 * a byte-level vocabulary table, applied with native expressions
   (``sftprep.functions.tokens``);
 * any serialized ``tokenizers`` tokenizer, such as the tuned model's own,
-  applied by an iterator Pandas UDF that loads it once per task from a
-  broadcast copy and encodes Arrow batches.
+  applied by an iterator Pandas UDF that loads it once per task.
 """
 
 from collections.abc import Iterator
@@ -14,7 +13,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sftprep.functions.tokens import ByteVocab, encode_bytes, encoded_length
 from sftprep.functions.text import _col
@@ -53,13 +51,9 @@ def tokenize(df: DataFrame, vocab: ByteVocab, col: str = "text", max_len: int |
     return df.withColumns(cols)
 
 
-def tokenize_with(df: DataFrame, tokenizer_json, col: str = "text", max_len: int = MAX_SEQ_LEN) -> DataFrame:
-    """Add ``input_ids``, ``n_tokens`` and ``truncated`` using a serialized ``tokenizers`` tokenizer.
-
-    Pass a broadcast of the JSON text for large tokenizers, so that each
-    executor receives it once.
-    """
-    coded = df.withColumn("_tok", model_token_columns(F.col(col), tokenizer_json, max_len))
+def tokenize_with(df: DataFrame, tokenizer: str, col: str = "text", max_len: int = MAX_SEQ_LEN) -> DataFrame:
+    """Add ``input_ids``, ``n_tokens`` and ``truncated`` using the JSON text of a ``tokenizers`` tokenizer."""
+    coded = df.withColumn("_tok", model_token_columns(F.col(col), tokenizer, max_len))
     return coded.withColumns({c: F.col(f"_tok.{c}") for c in TOKEN_COLUMNS}).drop("_tok")
 
 
@@ -94,61 +88,26 @@ def token_quantiles(df: DataFrame, col: str = "full_tokens", qs=(0.5, 0.9, 0.95,
     return wide.select(F.inline(F.array(*entries)))
 
 
-def model_token_columns(text: Column, tokenizer_json, max_len: int = MAX_SEQ_LEN) -> Column:
-    """Struct of ``input_ids``, ``n_tokens``, ``truncated``, ``full_tokens`` from a serialized tokenizer.
+def model_token_columns(text: Column, tokenizer: str, max_len: int = MAX_SEQ_LEN) -> Column:
+    """Struct of ``input_ids``, ``n_tokens`` and ``truncated`` from a tokenizer's JSON text; null for null text.
 
-    ``tokenizer_json`` is the tokenizer's JSON text or a broadcast of it.
+    Each task loads the tokenizer once and encodes whole texts batch by batch.
     """
-    schema = T.StructType([
-        T.StructField("input_ids", T.ArrayType(T.IntegerType())),
-        T.StructField("n_tokens", T.IntegerType()),
-        T.StructField("truncated", T.BooleanType()),
-        T.StructField("full_tokens", T.IntegerType()),
-    ])
-
-    @F.pandas_udf(schema)
+
+    @F.pandas_udf("input_ids array<int>, n_tokens int, truncated boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         from tokenizers import Tokenizer
 
-        spec = tokenizer_json.value if hasattr(tokenizer_json, "value") else tokenizer_json
-        tok = Tokenizer.from_str(spec)
+        model = Tokenizer.from_str(tokenizer)
+        model.no_truncation()
+        model.no_padding()
         for texts in batches:
-            values = texts.tolist()
-            present = [i for i, v in enumerate(values) if not pd.isna(v)]
-            ids = [None] * len(values)
-            encoded = tok.encode_batch([values[i] for i in present], add_special_tokens=False) if present else []
-            for i, enc in zip(present, encoded):
-                ids[i] = enc.ids
+            coded = model.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
+            sizes = pd.Series([len(c.ids) for c in coded], dtype="Int32")
             yield pd.DataFrame({
-                "input_ids": [None if x is None else x[:max_len] for x in ids],
-                "n_tokens": pd.array([None if x is None else min(len(x), max_len) for x in ids], dtype="Int32"),
-                "truncated": pd.array([None if x is None else len(x) > max_len for x in ids], dtype="boolean"),
-                "full_tokens": pd.array([None if x is None else len(x) for x in ids], dtype="Int32"),
+                "input_ids": pd.Series([c.ids[:max_len] for c in coded], dtype=object),
+                "n_tokens": sizes.clip(upper=max_len),
+                "truncated": sizes > max_len,
             })
 
-    return encode(text)
-
-
-def model_decode_column(ids: Column, tokenizer_json) -> Column:
-    """Text of token ids under a serialized tokenizer, special tokens skipped.
-
-    ``tokenizer_json`` is the tokenizer's JSON text or a broadcast of it; the
-    tokenizer is loaded once per task and decodes Arrow batches.
-    """
-
-    @F.pandas_udf(T.StringType())
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        spec = tokenizer_json.value if hasattr(tokenizer_json, "value") else tokenizer_json
-        tok = Tokenizer.from_str(spec)
-        for seqs in batches:
-            out = [None] * len(seqs)
-            present = [i for i, x in enumerate(seqs) if x is not None]
-            if present:
-                texts = tok.decode_batch([list(map(int, seqs.iloc[i])) for i in present], skip_special_tokens=True)
-                for i, t in zip(present, texts):
-                    out[i] = t
-            yield pd.Series(out, dtype=object)
-
-    return decode(ids)
+    return F.when(text.isNotNull(), encode(text))

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sftprep.operators import prepare, stats
 from sftprep.operators import splits as split_ops
-from sftprep.operators import stats
+from sftprep.operators import tokenize as tok
 from sftprep.plans.batch import prepare_dataset as run_prepare_dataset
 from sftprep.plans.records import prepared
 from sftprep.session import work_dir
 from sftprep.sources import outputs
-from sftprep.sources.tables import table_path
+from sftprep.sources import records as rec
+from sftprep.sources.tables import read_table, table_path
+from sftprep.sources.tokenizers import read_tokenizer
 
 
 def write_splits(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +51,17 @@ def rerun_prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
     run_prepare_dataset(spark, source, out, input_format="record-table")
     run_prepare_dataset(spark, source, out, input_format="record-table")
     return outputs.read_splits(spark, out)
+
+
+def build_finetune_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """From landed files to trainer input: token sequences of the tuned model, written per split and read back.
+
+    Splits go by content, so equal examples share one.
+    """
+    out = work_dir(spark, "build_finetune_dataset")
+    prepared = prepare.prepare_records(rec.records_from_files(read_table(spark, root, "record_files")))
+    examples = split_ops.training_examples(split_ops.assign_splits_content_hash(prepared), split=None)
+    coded = tok.tokenize_with(examples.select("split", "text"), read_tokenizer(read_table(spark, root, "tokenizer_json")))
+    columns = ("text", *tok.TOKEN_COLUMNS)
+    outputs.write_splits(coded, out, columns=columns)
+    return outputs.read_splits(spark, out, columns=columns)

@@ -53,5 +53,5 @@ def training_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replayed_random_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each prepared row with the split a seeded ``randomSplit`` over one partition gives it."""
+    """Prepared examples with the split that a seeded ``randomSplit`` of them gives."""
     return splits.replay_random_split(prepared(spark, root))

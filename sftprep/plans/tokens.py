@@ -11,7 +11,7 @@ from sftprep.operators import tokenize as tok
 from sftprep.plans.records import prepared, records
 from sftprep.schema import END_MARKER
 from sftprep.sources.tables import read_table
-from sftprep.sources.tokenizers import byte_level_tokenizer_json
+from sftprep.sources.tokenizers import read_tokenizer
 
 
 def vocab(spark: SparkSession, root: str) -> ByteVocab:
@@ -75,11 +75,6 @@ def inference_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_model_vocab(spark: SparkSession, root: str) -> DataFrame:
-    """Train-split training text encoded by a serialized subword tokenizer.
-
-    The tokenizer here is the model's byte-level one, built from the
-    ``token_vocab`` table; any ``tokenizers`` JSON can be passed to
-    ``tokenize.model_token_columns`` in its place.
-    """
-    spec = spark.sparkContext.broadcast(byte_level_tokenizer_json(read_table(spark, root, "token_vocab")))
-    return tok.tokenize_with(_train_text(spark, root), spec).select("record_id", *tok.TOKEN_COLUMNS)
+    """Train-split training text encoded by the tuned model's own subword tokenizer."""
+    tokenizer = read_tokenizer(read_table(spark, root, "tokenizer_json"))
+    return tok.tokenize_with(_train_text(spark, root), tokenizer).select("record_id", *tok.TOKEN_COLUMNS)

@@ -1,37 +1,13 @@
-"""Serialized tokenizers for the ``tokenizers`` library, built from a vocabulary table."""
+"""Serialized subword tokenizers, stored one to a row beside the name of their model."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sftprep.functions.tokens import load_byte_vocab
 
-
-def byte_level_alphabet() -> list[str]:
-    """The printable character standing for each byte in byte-level BPE.
-
-    Printable Latin-1 bytes (``!``-``~``, U+00A1-U+00AC, U+00AE-U+00FF) stand
-    for themselves; the remaining bytes take U+0100 onwards, in byte order.
-    """
-    keep = set(range(ord("!"), ord("~") + 1)) | set(range(0xA1, 0xAD)) | set(range(0xAE, 0x100))
-    out, extra = [], 0
-    for b in range(256):
-        if b in keep:
-            out.append(chr(b))
-        else:
-            out.append(chr(256 + extra))
-            extra += 1
-    return out
-
-
-def byte_level_tokenizer_json(vocab_table: DataFrame) -> str:
-    """A byte-level BPE tokenizer with no merges, one id per byte plus the special pieces."""
-    from tokenizers import AddedToken, Tokenizer, decoders, models, pre_tokenizers
-
-    vocab = load_byte_vocab(vocab_table)
-    alphabet = byte_level_alphabet()
-    ids = {alphabet[b]: tid for b, tid in enumerate(vocab.byte_ids)}
-    ids.update(vocab.specials)
-    tokenizer = Tokenizer(models.BPE(vocab=ids, merges=[]))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    tokenizer.decoder = decoders.ByteLevel()
-    tokenizer.add_special_tokens([AddedToken(p, special=True, normalized=False) for p in vocab.specials])
-    return tokenizer.to_str()
+def read_tokenizer(table: DataFrame, model: str | None = None) -> str:
+    """JSON text of one model's tokenizer from a ``model, content`` table; the first by name unless ``model`` is given."""
+    rows = table if model is None else table.where(F.col("model") == model)
+    found = rows.orderBy("model").select("content").first()
+    if found is None:
+        raise ValueError(f"no tokenizer for {model or 'any model'}")
+    return found["content"]

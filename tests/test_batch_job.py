@@ -144,3 +144,21 @@ def test_read_split_narrows_columns_and_reads_one_folder(spark, job):
     assert df.count() == spark.read.parquet(f"{out}/validation").count()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "validation" in plan and "/train" not in plan and "ReadSchema: struct<text:string,output_len:int>" in plan
+
+
+def test_finetune_dataset_holds_every_prepared_record_with_its_tokens(spark):
+    from tokenizers import Tokenizer
+
+    from sftprep.plans.outputs import build_finetune_dataset
+    from sftprep.sources.tables import read_table
+    from sftprep.sources.tokenizers import read_tokenizer
+
+    root = data_dir("odd")
+    model = Tokenizer.from_str(read_tokenizer(read_table(spark, root, "tokenizer_json")))
+    want = Counter()
+    for split, text in rows_of_sql(duck(root), f"SELECT split, text FROM ({reference_sql.load('stream_prepare_dataset')})"):
+        ids = model.encode(text + "<|eot_id|>", add_special_tokens=False).ids
+        want[split, text + "<|eot_id|>", tuple(ids[:2048]), min(len(ids), 2048), len(ids) > 2048] += 1
+    got = Counter((r.split, r.text, tuple(r.input_ids), r.n_tokens, r.truncated)
+                  for r in build_finetune_dataset(spark, root).collect())
+    assert got == want

@@ -66,7 +66,7 @@ def test_weights_are_checked():
     import pytest
 
     from sftprep.functions.hashing import thresholds
-    from sftprep.functions.seeded import cumulative_bounds
+    from sftprep.operators.splits import cumulative_bounds
 
     for bad in ((0.0, 0.0), (1.0, -0.5)):
         with pytest.raises(ValueError):

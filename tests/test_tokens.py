@@ -7,8 +7,9 @@ from sftprep.functions.prompts import inference_prompt, render_prompt, training_
 from sftprep.functions.tokens import encode_bytes, encoded_length, load_byte_vocab
 from sftprep.operators import generations as gen
 from sftprep.operators import tokenize as tok
-from sftprep.plans import generations, records, tokens
+from sftprep.plans import generations, records, splitting, tokens
 from sftprep.sources.tables import read_table
+from sftprep.sources.tokenizers import read_tokenizer
 from tests.compare import data_dir
 
 
@@ -76,14 +77,27 @@ def test_prompt_then_response_round_trips(spark, vocab):
     assert decoded.where(F.col("response") != F.concat(F.col("output"))).count() == 0
 
 
-def test_model_tokenizer_matches_byte_vocabulary(spark):
-    root = data_dir("sf0.01")
-    a = sorted(map(tuple, tokens.tokenize_text(spark, root).select("record_id", "n_tokens", "truncated").collect()))
-    b = sorted(map(tuple, tokens.tokenize_model_vocab(spark, root).select("record_id", "n_tokens", "truncated").collect()))
-    assert a == b
-    ids_a = {r.record_id: r.input_ids for r in tokens.tokenize_text(spark, root).collect()}
-    ids_b = {r.record_id: r.input_ids for r in tokens.tokenize_model_vocab(spark, root).collect()}
-    assert ids_a == ids_b
+def test_model_tokenizer_decodes_to_the_text_and_caps(spark):
+    import json
+
+    from tokenizers import Tokenizer
+
+    root = data_dir("sf0.001")
+    content = read_tokenizer(read_table(spark, root, "tokenizer_json"))
+    model = Tokenizer.from_str(content)
+    merged = {i for i in json.loads(content)["model"]["vocab"].values() if i > 256}
+    text = {r.record_id: r.text for r in splitting.training_text(spark, root).collect()}
+    rows = tokens.tokenize_model_vocab(spark, root).collect()
+    assert {r.record_id for r in rows} == set(text)
+    for r in rows:
+        decoded = model.decode(r.input_ids, skip_special_tokens=False)
+        assert decoded == text[r.record_id] or r.truncated and text[r.record_id].startswith(decoded.rstrip("\ufffd"))
+        assert r.n_tokens == len(r.input_ids) <= 2048 and (r.n_tokens == 2048 or not r.truncated)
+    assert any(merged & set(r.input_ids) for r in rows)
+
+    odd = spark.createDataFrame([("a" * 7,), ("",), (None,)], "text string")
+    got = [(r.n_tokens, r.truncated) for r in tok.tokenize_with(odd, content, max_len=1).collect()]
+    assert got == [(1, True), (0, False), (None, None)]
 
 
 def test_approx_token_quantiles_within_rank_bounds(spark):
@@ -114,14 +128,31 @@ def test_decode_generations_keeps_every_logged_row(spark):
     assert generations.decode_generations(spark, root).count() == read_table(spark, root, "generations").count()
 
 
-def test_subword_decoder_agrees_with_byte_decoder(spark, vocab):
-    from sftprep.sources.tokenizers import byte_level_tokenizer_json
-
-    spec = byte_level_tokenizer_json(read_table(spark, data_dir("sf0.01"), "token_vocab"))
-    logged = read_table(spark, data_dir("sf0.01"), "generations")
-    a = {r.generation_id: r.response for r in gen.decode_generations(logged, vocab).collect()}
-    b = {r.generation_id: r.response for r in gen.decode_generations_with(logged, spec).collect()}
-    assert a == b
+def test_responses_before_and_after_tuning_against_brute_force(spark):
+    root = data_dir("odd")
+    response = {r.generation_id: r.response for r in generations.decode_generations(spark, root).collect()}
+    latest = {}
+    for r in sorted(read_table(spark, root, "generations").collect(), key=lambda r: (r.generated_at, r.generation_id)):
+        if r.output_ids is not None:
+            latest[r.record_id, r.model] = response[r.generation_id]
+    prompt = {r.record_id: r.prompt for r in records.inference_prompt(spark, root).collect()}
+    reference = {r.record_id: r.output for r in records.prepared(spark, root).collect()}
+    untuned = generations.UNTUNED_MODEL
+    want = {
+        (i, m, prompt.get(i), reference.get(i), latest[i, untuned], text)
+        for (i, m), text in latest.items() if m != untuned and (i, untuned) in latest
+    }
+    got = [tuple(r) for r in generations.compare_before_after_tuning(spark, root).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_latest_completion_counts_and_failed_ones_do_not(spark):
+    # Made-up completions: the last of "new" failed, and two of "old" share their time.
+    rows = [(1, "new", 1, 10, "a"), (1, "new", 2, 20, "b"), (1, "new", 3, 30, None), (1, "old", 4, 5, "c"),
+            (1, "old", 5, 5, ""), (2, "new", 6, 1, "d"), (3, "old", 7, 1, "e")]
+    table = spark.createDataFrame(
+        rows + rows, "record_id bigint, model string, generation_id bigint, generated_at bigint, response string")
+    assert [tuple(r) for r in gen.compare_before_after(table, "old").collect()] == [(1, "", "new", "b")]
 
 
 def test_compare_responses_against_brute_force(spark):

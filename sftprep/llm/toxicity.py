@@ -64,7 +64,9 @@ class Rows(NamedTuple):
 def fit_logistic(x: Rows, columns: int, y: np.ndarray, penalty: float = 0.003, rounds: int = 600) -> np.ndarray:
     """Logistic regression with an L1 penalty, by accelerated proximal gradient steps.
 
-    The penalty shrinks with the root of the number of rows, as chance differences do.  Weights come in the order sparse columns, dense columns, bias; the bias is not penalised.
+    The penalty shrinks with the root of the number of rows, as chance
+    differences do.  Weights come in the order sparse columns, dense columns,
+    bias; the bias is not penalised.
     """
     n, extra = len(y), x.dense.shape[1]
     penalty = penalty / np.sqrt(n)

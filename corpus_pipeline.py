@@ -49,9 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     vocabulary = subwords.read_vocabulary(jobs.tokenizer_file("byte_bpe_50k.json"))
-    coded = docs.select("doc_id", "source", "text", subwords.encode(F.col("text"), vocabulary).alias("input_ids"))
-    intact = subwords.decode(F.col("input_ids"), vocabulary) == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "source", F.size("input_ids").alias("n_tokens"), "input_ids", intact.alias("intact"))
+    coded = docs.select("doc_id", "source", subwords.encode_and_check(F.col("text"), vocabulary).alias("coded"))
+    return coded.select("doc_id", "source", F.size("coded.input_ids").alias("n_tokens"), "coded.input_ids", "coded.intact")
 
 
 STAGES = [

@@ -104,6 +104,17 @@ def encode_texts(texts: pa.Array, tokenizer, cuts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends[offsets].astype(np.int32)), pa.array(flat[source]))
 
 
+def load_tokenizer(vocabulary: Vocabulary):
+    """The vocabulary's tokenizer, for use inside a task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary.serialized)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Ids of the text's tokens, as the ``tokenizers`` library gives them without added special tokens.
 
@@ -113,12 +124,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.serialized)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = load_tokenizer(vocabulary)
         for texts in batches:
             parts = [encode_texts(part, tokenizer, vocabulary.cuts) for part in chunks(texts, DISTINCT_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -156,3 +162,25 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decoded(ids)
+
+
+def encode_and_check(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct of ``input_ids``, as ``encode`` gives them, and ``intact``: whether they decode to the text again.
+
+    One Python process does both, part by part, so the ids are sent once and
+    the decoded texts never leave it.  A null text counts as empty.
+    """
+
+    @F.arrow_udf("struct<input_ids: array<int>, intact: boolean>")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer(vocabulary)
+        tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
+        for texts in batches:
+            ids, intact = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.bool_())]
+            for part in chunks(texts, DISTINCT_BYTES):
+                ids.append(encode_texts(part, tokenizer, vocabulary.cuts))
+                for i in range(0, len(part), 500):
+                    intact.append(pc.equal(decode_ids(ids[-1].slice(i, 500), tokens), part.slice(i, 500).cast(pa.string())))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(intact)], ["input_ids", "intact"])
+
+    return checked(text)

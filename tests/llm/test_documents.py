@@ -192,6 +192,10 @@ def test_subwords_equal_the_library_and_decode_back(spark, tokenizers_folder):
     library, vocabulary = Tokenizer.from_file(path), subwords.read_vocabulary(path)
     coded = table(spark, STRANGE).select("doc_id", subwords.encode(F.col("text"), vocabulary).alias("ids"))
     found = by_id(coded.withColumn("back", subwords.decode(F.col("ids"), vocabulary)))
+    checked = table(spark, STRANGE).select("doc_id", subwords.encode_and_check(F.col("text"), vocabulary).alias("c"))
+    assert {i: (r["c"]["input_ids"], r["c"]["intact"]) for i, r in by_id(checked).items()} == {
+        i: (r["ids"], True) for i, r in found.items()
+    }
     for i, text in enumerate(STRANGE, 1):
         assert found[i]["ids"] == library.encode(text or "", add_special_tokens=False).ids
         assert found[i]["back"] == (text or "")

@@ -30,6 +30,13 @@ def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def recover_rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """Complete records of rejected files that the permissive read loses, written as a table and read back."""
+    path = work_dir(spark, "recovered_records")
+    rec.recover_rejected_records(landed_files(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def non_string_fields(spark: SparkSession, root: str) -> DataFrame:
     """Per file and field, records whose value arrived as a number, boolean, array or object."""
     return rec.non_string_fields(landed_files(spark, root))

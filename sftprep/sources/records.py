@@ -16,6 +16,9 @@ permissive JSON reading:
   compact JSON text.
 """
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +44,11 @@ def _has_null(array: Column) -> Column:
     return F.exists(array, lambda x: x.isNull())
 
 
+def _is_broken(parsed: Column) -> Column:
+    """Whether a file's text gave no array of records."""
+    return parsed.isNull() | _has_null(parsed)
+
+
 def _with_number_text(content: Column, parsed: Column) -> Column:
     """Records as parsed, with numbers as they stand in the file: 2.50 stays 2.50.
 
@@ -65,7 +73,7 @@ def parse_records(content: Column, mode: str = "PERMISSIVE", schema: T.StructTyp
     if mode.upper() == "FAILFAST":
         return F.from_json(content, array, {"mode": "FAILFAST"})
     parsed = F.from_json(content, array)
-    broken = parsed.isNull() | _has_null(parsed)
+    broken = _is_broken(parsed)
     if schema == RAW_RECORD:
         empty = _null_record()
         parsed = _with_number_text(content, parsed)
@@ -140,6 +148,73 @@ def quarantine_bad_files(files: DataFrame, content: str = "content", keep=("file
     return files.select(*keep, file_shape(F.col(content)).alias("reason")).where(F.col("reason").isNotNull())
 
 
+def complete_objects(content: str) -> list[list[str]]:
+    """Text of each complete object in a damaged file, in one list for every top-level value.
+
+    Reads JSON values one after another up to the first error.  Objects count
+    where they are a top-level value or a direct element of a top-level
+    array, even of one that is never closed.
+    """
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is no JSON")
+
+    # Numbers stay text, as only the places where values end matter.
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=str, parse_float=str)
+    found: list[list[str]] = []
+
+    def after_space(at: int) -> int:
+        while content[at : at + 1] in (" ", "\t", "\n", "\r"):
+            at += 1
+        return at
+
+    def read_value(at: int) -> int:
+        value, end = decoder.raw_decode(content, at)
+        if isinstance(value, dict):
+            found[-1].append(content[at:end])
+        return after_space(end)
+
+    at = after_space(0)
+    try:
+        while at < len(content):
+            found.append([])
+            if content[at] != "[":
+                at = read_value(at)
+                continue
+            at = after_space(at + 1)
+            if content[at : at + 1] != "]":
+                at = read_value(at)
+                while content[at : at + 1] == ",":
+                    at = read_value(after_space(at + 1))
+            if content[at : at + 1] != "]":
+                break
+            at = after_space(at + 1)
+    except (ValueError, RecursionError):
+        pass  # the file is damaged from here on
+    return found
+
+
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
+def _complete_objects(contents: pd.Series) -> pd.Series:
+    return contents.map(complete_objects)
+
+
+def recover_rejected_records(files: DataFrame, content: str = "content", keep=("file_path",)) -> DataFrame:
+    """Records of rejected files that ``records_from_files`` does not return, one row each.
+
+    Of a file whose first value can be read, that value's records are there
+    already, and only those of later values are recovered.  Python runs on
+    rejected files alone: Spark's reader does not say where a value ends.
+    """
+    text = F.col(content)
+    rejected = files.where(text.isNotNull() & file_shape(text).isNotNull())
+    found = rejected.select(
+        *keep, _is_broken(F.from_json(text, RECORD_ARRAY)).alias("_broken"), _complete_objects(text).alias("_found")
+    )
+    later = F.slice("_found", F.lit(2), F.greatest(F.size("_found") - 1, F.lit(0)))
+    lost = found.select(*keep, F.explode(F.flatten(F.when(F.col("_broken"), F.col("_found")).otherwise(later))).alias("_text"))
+    return records_from_files(lost, "_text", keep)
+
+
 def read_objects(content: Column, value_type: str = "variant") -> Column:
     """The objects a file's records come from, each as a map from key to value.
 

@@ -77,6 +77,32 @@ def test_quarantine_reasons(spark):
     assert got == {n: reason for n, (_, _, reason) in CASES.items() if reason}
 
 
+# Made-up damaged files, and the records that reading them loses.
+LOST = {
+    "lines": ('{"instruction": "a"}\n{"instruction": "b", "input": 2.50}\n{"output": "c"', [("b", "2.50", None)]),
+    "cut off": ('[{"instruction": "a", "output": {"input": "x"}}, {"other": 1}, {"instr',
+                [("a", None, '{"input":"x"}'), (None, None, None)]),
+    "stray element": ('[5, {"instruction": "a"}, [{"instruction": "nested"}], {"instruction": "a"}]', [("a", None, None)] * 2),
+    "two arrays": ('[{"instruction": "a"}] [{"instruction": "b"}, {"instruction": "c"}', [("b", None, None), ("c", None, None)]),
+    "empty array first": ('[]\n{"instruction": "b"}', [("b", None, None)]),
+    "number first": ('7 {"instruction": "b"} nonsense {"instruction": "c"}', [("b", None, None)]),
+    "not a number": ('[{"instruction": "a"}, {"instruction": NaN}]', []),
+    "missing comma": ('[3, {"instruction": "a"} {"instruction": "b"}]', [("a", None, None)]),
+    "single object": ('{"instruction": "a"}', []),
+    "blank": (" \n", []),
+    "long number": ('[1, {"input": ' + "1" * 900 + "}]", [(None, "1" * 900, None)]),
+    "deep": ("[" * 100_000, []),
+    "missing": (None, []),
+    "sound": ('[{"instruction": "a"}]', []),
+}
+
+
+def test_records_recovered_from_rejected_files(spark):
+    table = spark.createDataFrame([(n, c) for n, (c, _) in LOST.items()], "file_path string, content string")
+    got = _by_file(rec.recover_rejected_records(table).collect())
+    assert {n: sorted(r, key=str) for n, r in got.items()} == {n: sorted(r, key=str) for n, (_, r) in LOST.items() if r}
+
+
 def test_unknown_keys_and_non_string_fields(spark):
     table = spark.createDataFrame([(n, c) for n, (c, _, _) in CASES.items()], "file_path string, content string")
     keys = {(r.file_path, r.extra_key): r["count"] for r in rec.unknown_keys(table).collect()}

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sftprep.llm import (
-    exact_copies, languages, mixture, near_texts, near_vectors, personal_data, repeated_lines, subwords, token_counts,
-    toxicity,
+    exact_copies, languages, mixture, near_texts, near_vectors, personal_data, repeated_lines, resampling, shards, subwords,
+    token_counts, toxicity, whitening,
 )
 from sftprep.llm.storage import stored
 from sftprep.llm.words import count_words
@@ -110,3 +110,28 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root, "doc_id", "text")
     chain = toxicity.train_toxicity(docs, read_table(spark, root, "labels"), LABEL_CHAIN)
     return toxicity.judge(docs, chain).select("doc_id", "toxicity", "is_toxic")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    found = whitening.whiten_vectors(read_table(spark, root, "embeddings"))
+    # Beyond about ten million vectors the deviation may pass what a long holds; it is null then.
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def target_resampling(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn for their likeness to the benchmark texts."""
+    drawn = resampling.resample(documents(spark, root, "doc_id", "text"), read_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes, equal texts together; each row has 8 bytes besides its text."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = documents(spark, root, "doc_id", "text").select(
+        "doc_id", (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
+        F.xxhash64(data).alias("text_key"),
+    )
+    return shards.assign_shards(rows).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

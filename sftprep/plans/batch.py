@@ -11,7 +11,9 @@ all outputs are taken from there, and the folder is removed afterwards.
 """
 
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,16 @@ from sftprep.functions.text import is_filled, trim_spaces, word_count
 from sftprep.operators import splits as split_ops
 from sftprep.operators import stats
 from sftprep.schema import FIELDS, LENGTHS, MAX_OUTPUT_WORDS, SEED, SPLIT_WEIGHTS, SPLITS
-from sftprep.sources import outputs
+from sftprep.session import working_table
+from sftprep.sources import large_files, outputs
 from sftprep.sources import records as rec
 
 log = logging.getLogger(__name__)
 
 # Where the working folder keeps records that go to no split.
 DROPPED = "dropped"
+# Files up to this size are parsed whole, each in one task, which takes about ten times as much memory.
+WHOLE_BYTES = 16 << 20
 
 
 @dataclass
@@ -38,26 +43,29 @@ class JobResult:
     splits: dict = field(default_factory=dict)
 
 
-def landed_files(spark: SparkSession, path: str, input_format: str = "json") -> DataFrame:
-    """Landed files as (file_path, content): JSON files, or a Parquet table of them."""
-    if input_format == "json":
-        return rec.read_files(spark, path)
+@contextmanager
+def landed_records(spark: SparkSession, path: str, input_format: str = "json", mode: str = "PERMISSIVE",
+                   whole_bytes: int = WHOLE_BYTES) -> Iterator[DataFrame]:
+    """Every record of the landed files, in the form of ``records.parse_files``, while the block lasts.
+
+    ``json`` reads JSON files, ``record-table`` a Parquet table of them.  Files
+    with more bytes than ``whole_bytes`` are read in pieces, which many tasks share.
+    """
     if input_format == "record-table":
-        return spark.read.parquet(path).select("file_path", "content")
-    raise ValueError(f"unknown input format {input_format!r}")
+        yield rec.parse_files(spark.read.parquet(path).select("file_path", "content"), mode)
+    elif input_format == "json":
+        with working_table(large_files.read_pieces(spark, path, whole_bytes), "file_pieces") as pieces:
+            records = rec.parse_files(rec.read_files(spark, path, up_to=whole_bytes), mode)
+            yield records if pieces.isEmpty() else records.unionByName(large_files.parse_large_files(pieces, mode))
+    else:
+        raise ValueError(f"unknown input format {input_format!r}")
 
 
-def measure_records(files: DataFrame, max_len: int = MAX_OUTPUT_WORDS, mode: str = "PERMISSIVE") -> DataFrame:
+def measure_records(raw: DataFrame, max_len: int = MAX_OUTPUT_WORDS) -> DataFrame:
     """Every record read, cleaned and measured, with ``drop_reason`` null when kept.
 
-    ``file_reason`` says why the record's file is not one array of objects.  A
-    file without records keeps one row, whose ``pos`` is null.
+    ``raw`` has the form of ``records.parse_files``.
     """
-    raw = files.select(
-        "file_path",
-        rec.file_shape(F.col("content")).alias("file_reason"),
-        F.posexplode_outer(rec.parse_records(F.col("content"), mode)).alias("pos", "record"),
-    ).select("file_path", "file_reason", "pos", "record.*")
     blank_instruction = ~is_filled("instruction")
     blank_output = ~is_filled("output")
     cleaned = raw.select(
@@ -141,9 +149,11 @@ def prepare_dataset(
     seed: int = SEED,
     max_len: int = MAX_OUTPUT_WORDS,
     mode: str = "PERMISSIVE",
+    whole_bytes: int = WHOLE_BYTES,
 ) -> JobResult:
     """Run the whole batch job from ``input`` to ``output``, replacing earlier output."""
     output = output.rstrip("/")
-    rows = measure_records(landed_files(spark, input, input_format), max_len, mode)
-    with outputs.staged_by_split(place_records(rows, split_method, weights, seed)) as staged:
-        return write_outputs(staged, output, max_len)
+    with landed_records(spark, input, input_format, mode, whole_bytes) as raw:
+        placed = place_records(measure_records(raw, max_len), split_method, weights, seed)
+        with working_table(placed, "splits", "split") as staged:
+            return write_outputs(staged, output, max_len)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sftprep.plans.tokens import vocab
 from sftprep.session import work_dir
-from sftprep.sources.outputs import read_splits
 from sftprep.sources.tables import table_path
 from sftprep.streaming import jobs
 from sftprep.streaming.sources import FILES_PER_TRIGGER, single_table_glob, table_stream
@@ -43,27 +42,3 @@ def stream_decode_generations(spark: SparkSession, root: str) -> DataFrame:
     )
     jobs.finish(q)
     return spark.read.parquet(f"{area}/sink")
-
-
-def stream_ingest_record_files(spark: SparkSession, root: str) -> DataFrame:
-    """Records of landed files appended to a sink as the files arrive; the sink read back."""
-    area = work_dir(spark, "stream_ingest_record_files")
-    files = _stream_of(spark, root, "record_files")
-    jobs.finish(jobs.stream_ingest_record_files(files, f"{area}/sink", f"{area}/checkpoint"))
-    return spark.read.parquet(f"{area}/sink")
-
-
-def stream_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running totals of records loaded, cleaned and kept over landed files, read back after the last batch."""
-    area = work_dir(spark, "stream_stage_counts")
-    files = _stream_of(spark, root, "record_files")
-    jobs.finish(jobs.stream_stage_counts(files, f"{area}/table", f"{area}/checkpoint"))
-    return jobs.read_stage_counts(spark, f"{area}/table")
-
-
-def stream_prepare_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Landed records prepared and appended to one folder per split by their content; all folders read back."""
-    area = work_dir(spark, "stream_prepare_dataset")
-    files = _stream_of(spark, root, "record_files")
-    jobs.finish(*jobs.stream_prepare_dataset(files, f"{area}/output", f"{area}/checkpoint"))
-    return read_splits(spark, f"{area}/output")

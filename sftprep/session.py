@@ -3,8 +3,10 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -65,3 +67,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def working_table(df: DataFrame, name: str, *partition_by: str) -> Iterator[DataFrame]:
+    """``df`` stored once in a working folder and read from there; the folder goes when the block ends."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    try:
+        df.write.partitionBy(*partition_by).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(spark, path)

@@ -1,15 +1,13 @@
 """Sinks of the batch job: split directories, the statistics report, quarantine tables."""
 
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sftprep.schema import OUTPUT_COLUMNS, SPLITS
-from sftprep.session import remove_own_folder, work_dir
+from sftprep.session import working_table
 
 REPORT_DIR = "eda_stats"
 
@@ -48,25 +46,13 @@ def copy_splits(staged: DataFrame, root: str, names=SPLITS, mode: str = "overwri
             done.result()
 
 
-@contextmanager
-def staged_by_split(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` stored once in a working folder, partitioned by ``split``; the folder goes when the block ends."""
-    spark = df.sparkSession
-    path = work_dir(spark, "splits")
-    try:
-        df.write.partitionBy("split").parquet(path)
-        yield spark.read.schema(df.schema).parquet(path)
-    finally:
-        remove_own_folder(spark, path)
-
-
 def write_splits(df: DataFrame, root: str, names=SPLITS, mode: str = "overwrite", columns=OUTPUT_COLUMNS) -> None:
     """Write ``<root>/<name>`` as Parquet for each value of ``split``; an empty split is written with its schema.
 
     ``df`` is computed once, into a working folder, and each split is copied
     from there.  A random split is thus drawn once per row, whatever is retried.
     """
-    with staged_by_split(df.select("split", *columns)) as staged:
+    with working_table(df.select("split", *columns), "splits", "split") as staged:
         copy_splits(staged, root, names, mode, columns)
 
 

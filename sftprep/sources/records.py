@@ -1,10 +1,10 @@
 """Landed JSON record files.
 
-A landed file holds one JSON array of record objects.  Each file is one row
-(``file_path``, ``content``) and is parsed with ``from_json`` against the
-fixed three-field string schema, so files spread over tasks like any other
-rows and a file is never split mid-record.  The parse follows Spark's
-permissive JSON reading:
+A landed file holds one JSON array of record objects, in any of the encodings
+JSON allows.  Each file is one row (``file_path``, ``content``) and is parsed
+with ``from_json`` against the fixed three-field string schema, so files spread
+over tasks like any other rows; ``large_files`` cuts those that are too large
+for that.  The parse follows Spark's permissive JSON reading:
 
 * an array of objects gives one record per object, ``[]`` none;
 * a single top-level object gives one record;
@@ -26,16 +26,22 @@ from pyspark.sql import types as T
 from sftprep.schema import FIELDS, RAW_RECORD
 
 RECORD_ARRAY = T.ArrayType(RAW_RECORD)
+# Field names as a file may write them: each letter plain or as its \\u escape.
+WRITTEN_FIELDS = "|".join("".join(rf"(?:{c}|\\u00(?i:{ord(c):02x}))" for c in name) for name in FIELDS)
 # A field whose value is a bare number, which is quoted to keep its digits as they were written.
 NUMBER_VALUE = (
-    rf'("(?:{"|".join(FIELDS)})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+    rf'("(?:{WRITTEN_FIELDS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
 )
+# The first bytes of text that begins with an ASCII character or a byte-order mark, in hexadecimal, by encoding.
+ENCODINGS = {"utf-32-be": "^0000", "utf-32-le": "^(FFFE0000|..000000)", "utf-16-be": "^(FEFF|00)", "utf-16-le": "^(FFFE|..00)"}
+BYTE_ORDER_MARK = "\ufeff"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The same records with each field kept as a variant, which remembers its JSON type.
 TYPED_RECORD_ARRAY = "array<struct<instruction:variant,input:variant,output:variant>>"
 
 
-def _null_record() -> Column:
+def empty_record() -> Column:
+    """What a file that does not parse gives: one record with every field null."""
     return F.array(F.struct(*[F.lit(None).cast("string").alias(f) for f in FIELDS]))
 
 
@@ -44,7 +50,7 @@ def _has_null(array: Column) -> Column:
     return F.exists(array, lambda x: x.isNull())
 
 
-def _is_broken(parsed: Column) -> Column:
+def is_broken(parsed: Column) -> Column:
     """Whether a file's text gave no array of records."""
     return parsed.isNull() | _has_null(parsed)
 
@@ -73,9 +79,9 @@ def parse_records(content: Column, mode: str = "PERMISSIVE", schema: T.StructTyp
     if mode.upper() == "FAILFAST":
         return F.from_json(content, array, {"mode": "FAILFAST"})
     parsed = F.from_json(content, array)
-    broken = _is_broken(parsed)
+    broken = is_broken(parsed)
     if schema == RAW_RECORD:
-        empty = _null_record()
+        empty = empty_record()
         parsed = _with_number_text(content, parsed)
     else:
         empty = F.array(F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]))
@@ -93,13 +99,51 @@ def plain_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Landed files under ``path`` (a folder or glob), one row per file, with its text."""
-    return (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .load(path)
-        .select(plain_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("content"))
+@F.pandas_udf(T.StringType())
+def _decoded(contents: pd.Series, encodings: pd.Series) -> pd.Series:
+    def decode(content: bytes | None, encoding: str | None) -> str | None:
+        try:
+            return content.decode(encoding) if encoding else None
+        except UnicodeDecodeError:
+            return None
+
+    return pd.Series([decode(c, e) for c, e in zip(contents, encodings)], dtype=object)
+
+
+def file_text(content: Column) -> Column:
+    """The text of a JSON file from its bytes, in whichever UTF encoding it is, without a byte-order mark.
+
+    Only files in UTF-16 and UTF-32 pass through Python: Spark's own decoding
+    fails the job where a file is damaged.
+    """
+    head = F.hex(F.substring(content, 1, 4))
+    encoding = F.coalesce(*[F.when(head.rlike(first), F.lit(name)) for name, first in ENCODINGS.items()])
+    text = F.coalesce(_decoded(F.when(encoding.isNotNull(), content), encoding), content.cast("string"))
+    return F.when(F.startswith(text, F.lit(BYTE_ORDER_MARK)), F.substring(text, 2, (1 << 31) - 1)).otherwise(text)
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Files read as bytes, with their plain path and their text."""
+    return files.select(plain_path(F.col("_metadata.file_path")).alias("file_path"), file_text(F.col("content")).alias("content"))
+
+
+def read_files(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
+    """Landed files under ``path`` (a folder or glob), one row per file, with its text; ``up_to`` leaves larger ones out."""
+    files = spark.read.format("binaryFile").load(path)
+    return with_text(files if up_to is None else files.where(F.col("length") <= up_to))
+
+
+def parse_files(files: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """``file_path, file_reason, pos`` and the fields of every record; a file without records keeps one row, whose ``pos`` is null.
+
+    ``file_reason`` says why a file is not one array of objects.  Each file is
+    validated and parsed in one step and its records are taken apart in the
+    next, so the time it takes grows with the file and not with its records.
+    """
+    content = F.col("content")
+    parsed = files.select("file_path", file_shape(content).alias("file_reason"), parse_records(content, mode).alias("records"))
+    return parsed.select("file_path", "file_reason", F.posexplode_outer("records").alias("pos", "record")).select(
+        "file_path", "file_reason", "pos", "record.*"
     )
 
 
@@ -208,7 +252,7 @@ def recover_rejected_records(files: DataFrame, content: str = "content", keep=("
     text = F.col(content)
     rejected = files.where(text.isNotNull() & file_shape(text).isNotNull())
     found = rejected.select(
-        *keep, _is_broken(F.from_json(text, RECORD_ARRAY)).alias("_broken"), _complete_objects(text).alias("_found")
+        *keep, is_broken(F.from_json(text, RECORD_ARRAY)).alias("_broken"), _complete_objects(text).alias("_found")
     )
     later = F.slice("_found", F.lit(2), F.greatest(F.size("_found") - 1, F.lit(0)))
     lost = found.select(*keep, F.explode(F.flatten(F.when(F.col("_broken"), F.col("_found")).otherwise(later))).alias("_text"))

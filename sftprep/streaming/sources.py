@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sftprep.sources.records import plain_path
+from sftprep.sources.records import with_text
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,6 +26,7 @@ def single_table_glob(table_file: str) -> str:
 # Default bound on landed files per micro-batch, so a backlog is worked
 # off in batches of a predictable size instead of one huge first batch.
 FILES_PER_TRIGGER = 1000
+FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_file_stream(
@@ -42,8 +43,8 @@ def landed_file_stream(
     is still picked up.  ``file_path`` is relative to ``base`` when given.
     """
     reader = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
+        spark.readStream.format("binaryFile")
+        .schema(FILE_COLUMNS)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .option("maxFileAge", "36500d")
@@ -51,11 +52,8 @@ def landed_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-    path = plain_path(F.col("_metadata.file_path"))
-    if base:
-        prefix = base.rstrip("/")
-        if prefix.startswith("file:"):
-            prefix = prefix[len("file:"):]
-        path = F.regexp_replace(path, "^(file:)?(//)?" + re.escape(prefix) + "/", "")
-    return files.select(path.alias("file_path"), F.col("value").alias("content"))
+    files = with_text(reader.load(landing))
+    if not base:
+        return files
+    prefix = base.rstrip("/").removeprefix("file:")
+    return files.withColumn("file_path", F.regexp_replace("file_path", "^(file:)?(//)?" + re.escape(prefix) + "/", ""))

@@ -156,7 +156,7 @@ def test_finetune_dataset_holds_every_prepared_record_with_its_tokens(spark):
     root = data_dir("odd")
     model = Tokenizer.from_str(read_tokenizer(read_table(spark, root, "tokenizer_json")))
     want = Counter()
-    for split, text in rows_of_sql(duck(root), f"SELECT split, text FROM ({reference_sql.load('stream_prepare_dataset')})"):
+    for split, text in rows_of_sql(duck(root), f"SELECT split, text FROM ({reference_sql.load('_file_split')})"):
         ids = model.encode(text + "<|eot_id|>", add_special_tokens=False).ids
         want[split, text + "<|eot_id|>", tuple(ids[:2048]), min(len(ids), 2048), len(ids) > 2048] += 1
     got = Counter((r.split, r.text, tuple(r.input_ids), r.n_tokens, r.truncated)

@@ -21,8 +21,12 @@ from sftprep.llm.words import in_sample, wide_hash
 
 SIMILARITY = 0.93
 RECALL = 0.995
-# Codebooks are fitted on about this many vectors at most; every vector is indexed.
+# Codebooks are fitted on about this many vectors, and on more where a large table needs many centres, up to the
+# second number; every vector is indexed.
 SAMPLE_ROWS = 20_000
+LARGEST_SAMPLE = 200_000
+# Sampled vectors for each centre of a codebook.
+ROWS_PER_CENTRE = 20
 # Cells are made as many as give each about this many vectors.
 VECTORS_PER_CELL = 64
 # Cells with more vectors are compared in blocks of this size.
@@ -55,7 +59,8 @@ def fit_centres(points: np.ndarray, k: int, rng: np.random.Generator, rounds: in
     """k-means; a centre that loses all its points stays where it is."""
     centres = points[rng.choice(len(points), k, replace=False)]
     for _ in range(rounds):
-        nearest = distances(points, centres).argmin(axis=1)
+        blocks = np.array_split(points, len(points) // 5000 + 1)
+        nearest = np.concatenate([distances(block, centres).argmin(axis=1) for block in blocks])
         counts = np.bincount(nearest, minlength=k)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
@@ -63,6 +68,11 @@ def fit_centres(points: np.ndarray, k: int, rng: np.random.Generator, rounds: in
     return centres
 
 
+def centres_wanted(total: int) -> int:
+    """Centres of each codebook that give cells the intended size."""
+    return max(2, math.ceil(math.sqrt(total / VECTORS_PER_CELL)))
+
+
 def fit_codebooks(sample: np.ndarray, total: int, similarity: float, recall: float, seed: int = 42) -> Codebooks:
     """Fit both codebooks, and find how many cells must be visited.
 
@@ -73,7 +83,7 @@ def fit_codebooks(sample: np.ndarray, total: int, similarity: float, recall: flo
     rng = np.random.default_rng(seed)
     sample = unit(sample)
     half = sample.shape[1] // 2
-    k = min(max(2, math.ceil(math.sqrt(total / VECTORS_PER_CELL))), max(1, len(sample) // 20))
+    k = min(centres_wanted(total), max(1, len(sample) // ROWS_PER_CENTRE))
     first, second = fit_centres(sample[:, :half], k, rng), fit_centres(sample[:, half:], k, rng)
 
     tried = sample[rng.choice(len(sample), 1000)]
@@ -111,20 +121,40 @@ def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def cells_of(vector: Column, books: Codebooks) -> Column:
-    """The cells that each vector visits, as an array column."""
+def cells_of(vector: Column, books: dict[int, Codebooks]) -> Column:
+    """The cells that each vector visits, as an array column, by the codebooks for its length."""
 
     @F.arrow_udf("array<int>")
     def visited(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            parts = [nearest_cells(matrix(vectors.slice(i, 1000)), books) for i in range(0, len(vectors), 1000)]
-            cells = np.concatenate(parts).astype(np.int32) if parts else np.zeros((0, 1), np.int32)
-            ends = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel()))
+            lengths = np.asarray(vectors.value_lengths())
+            order, parts = np.argsort(lengths, kind="stable"), [pa.array([], pa.list_(pa.int32()))]
+            for length in np.unique(lengths):
+                rows = order[lengths[order] == length]
+                for some in np.array_split(rows, len(rows) // 1000 + 1):
+                    cells = nearest_cells(matrix(vectors.take(pa.array(some))), books[length]).astype(np.int32)
+                    ends = np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32)
+                    parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel())))
+            yield pa.concat_arrays(parts).take(pa.array(np.argsort(order)))
 
     return visited(vector)
 
 
+def fit_index(good: DataFrame, similarity: float, recall: float, sample_rows: int) -> dict[int, Codebooks]:
+    """Codebooks for each length of vector, which share the sample evenly."""
+    lengths = {r["length"]: r["count"] for r in good.groupBy(F.size("vector").alias("length")).count().collect()}
+    books = {}
+    for length, total in lengths.items():
+        rows = min(LARGEST_SAMPLE, max(sample_rows, ROWS_PER_CENTRE * centres_wanted(total))) // len(lengths)
+        # One centre for all, should the sample have no vector of this length.
+        books[length] = Codebooks(np.zeros((1, length // 2)), np.zeros((1, length - length // 2)), 1)
+        same = good.where((F.size("vector") == length) & in_sample(F.col("vec_id"), rows, total))
+        sample = same.select("vec_id", "vector").toArrow().sort_by("vec_id")
+        if len(sample):
+            books[length] = fit_codebooks(matrix(sample["vector"].combine_chunks()), total, similarity, recall)
+    return books
+
+
 def compare_cell(similarity: float):
     """Function that compares the visitors of a cell with the vectors that lie in it.
 
@@ -167,10 +197,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     counts the other rows linked directly, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the vector with that id.
 
-    A vector that is null, zero or holds a null or non-finite component, one
-    whose length is not that of most vectors sampled, and a row without id or
-    label link with nothing.  Rows that repeat an id are one vector.  Other
-    columns are ignored.
+    A vector that is null, zero or holds a null or non-finite component, and a
+    row without id or label link with nothing.  Vectors link only with those
+    of their own length.  Rows that repeat an id are one vector.  Other columns
+    are ignored.
 
     The index is fitted on about ``sample_rows`` vectors chosen by a hash of their
     ids, and holds every vector.  A cell with very many vectors is compared
@@ -186,25 +216,19 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
 
     good = rows.where("usable")
-    total = good.count()
-    sample = good.where(in_sample(F.col("vec_id"), sample_rows, total)).select("vec_id", "vector").toArrow()
-    if not len(sample):
+    books = fit_index(good, similarity, recall, sample_rows)
+    if not books:
         return rows.select("vec_id", *alone)
-    sample = sample.sort_by("vec_id")
-    lengths = np.asarray(sample["vector"].combine_chunks().value_lengths())
-    length = int(np.bincount(lengths).argmax())
-    picked = matrix(sample["vector"].combine_chunks().filter(pa.array(lengths == length)))
-    books = fit_codebooks(picked, total, similarity, recall)
-
-    fits = F.col("usable") & (F.size("vector") == length)
-    copies = good.where(fits).groupBy("label", *[h.alias(n) for h, n in zip(wide_hash(F.col("vector")), VECTOR)]).agg(
+
+    copies = good.groupBy("label", *[h.alias(n) for h, n in zip(wide_hash(F.col("vector")), VECTOR)]).agg(
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector")
     )
-    indexed = stored(copies.withColumn("cells", cells_of(F.col("vector"), books)), "vector_index")
+    coded = copies.withColumns({"length": F.size("vector"), "cells": cells_of(F.col("vector"), books)})
+    indexed = stored(coded, "vector_index")
 
-    cell = ["label", "cell"]
+    cell = ["label", "length", "cell"]
     own = F.get("cells", F.lit(0))
-    visits = indexed.select("label", F.explode("cells").alias("cell"), (F.col("cell") == own).alias("lies"))
+    visits = indexed.select("label", "length", F.explode("cells").alias("cell"), (F.col("cell") == own).alias("lies"))
     parts = [F.ceil(n / BLOCK_ROWS).cast("int").alias(a) for n, a in
              ((F.count(F.lit(1)), "guest_parts"), (F.count_if("lies"), "host_parts"))]
     sizes = stored(visits.groupBy(*cell).agg(*parts).where(F.col("host_parts") > 0), "cell_sizes")
@@ -234,8 +258,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         .select("label", *VECTOR, (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                 F.coalesce("root", "node").alias("component_id"))
     )
-    hashed = rows.where(fits).withColumns(dict(zip(VECTOR, wide_hash(F.col("vector")))))
+    hashed = good.withColumns(dict(zip(VECTOR, wide_hash(F.col("vector")))))
     seen = hashed.join(stored(result, "vector_groups"), ["label", *VECTOR]).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept")
     )
-    return seen.union(rows.where(~fits).select("vec_id", *alone))
+    return seen.union(rows.where(~F.col("usable")).select("vec_id", *alone))

@@ -40,6 +40,17 @@ def test_near_duplicate_vectors(spark):
     assert near_vectors.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=8).tolist(), 1) for i in range(300)]
+    rows += [(1000 + i, [1.0, 2.0, 3.0 + i / 100], 1) for i in range(4)] + [(2000, [1.0, 2.0, 3.0], 2)]
+    rows += [(3000, [5.0], 1), (3001, [7.0], 1), (3002, [-7.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_duplicate_vectors(table).collect()}
+    assert [found[1000 + i] for i in range(4)] == [(3, 1000)] * 4
+    assert (found[2000], found[3000], found[3001], found[3002]) == ((0, 2000), (1, 3000), (1, 3000), (0, 3002))
+
+
 def test_few_vectors(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.001], 1), (3, [0.0, 1.0], 1)]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")

@@ -11,19 +11,21 @@ import pyarrow as pa
 
 # Bytes of text handled at once; temporary arrays take about forty times as much.
 CHUNK_BYTES = 1 << 20
+# Texts handled at once, however short they are.
+CHUNK_TEXTS = 1000
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """The texts, null as empty, in slices of about ``size`` bytes; a longer text has a slice of its own."""
+    """The texts, null as empty, in slices of about ``size`` bytes and a bounded number; a longer text has a slice of its own."""
     texts = texts.fill_null("") if texts.null_count else texts
     ends = text_bytes(texts)[1][1:]
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+        stop = max(start + 1, min(start + CHUNK_TEXTS, int(np.searchsorted(ends, before + size, side="right"))))
         yield texts.slice(start, stop - start)
         start = stop
 
@@ -64,6 +66,15 @@ def hash_words(data: np.ndarray, starts: np.ndarray, between: np.ndarray, prefix
     """Hash of every word; with ``prefixes``, one row for each of those numbers of first bytes follows."""
     if not len(starts):
         return np.zeros((1 + len(prefixes), 0) if prefixes else 0, np.uint64)
+    if len(data) - starts[0] > CHUNK_BYTES and len(starts) > 1:
+        # More is hashed in parts, cut between words.
+        ends, parts, at = np.append(starts[1:], len(data)), [], 0
+        while at < len(starts):
+            stop = max(at + 1, int(np.searchsorted(ends, starts[at] + CHUNK_BYTES, side="right")))
+            part = data[starts[at] : ends[stop - 1]]
+            parts.append(hash_words(part, starts[at:stop] - starts[at], between, prefixes))
+            at = stop
+        return np.concatenate(parts, axis=-1)
     tail = data[starts[0] :]
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(len(tail)) - np.repeat(starts - starts[0], lengths)
@@ -78,14 +89,15 @@ def hash_words(data: np.ndarray, starts: np.ndarray, between: np.ndarray, prefix
 
 def hash_ngrams(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words and their offsets by text; a shorter text is one run."""
-    where = np.arange(len(words))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    begin, end = offsets[:-1][text], offsets[1:][text]
-    total = np.zeros(len(words), np.uint64)
-    for k, factor in enumerate(odd_numbers(n, seed=1)):
-        there = where + k < end
-        total[there] += words[where[there] + k] * factor
-    starts = (where + n <= end) | (where == begin)
+    total, starts = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
+    for at in range(0, len(words), CHUNK_BYTES):
+        where = np.arange(at, min(at + CHUNK_BYTES, len(words)))
+        begin, end = offsets[:-1][text[where]], offsets[1:][text[where]]
+        for k, factor in enumerate(odd_numbers(n, seed=1)):
+            there = where[where + k < end]
+            total[there] += words[there + k] * factor
+        starts[where] = (where + n <= end) | (where == begin)
     counts = np.bincount(text[starts], minlength=len(offsets) - 1)
     return scramble(total[starts]), np.concatenate([[0], np.cumsum(counts)])
 

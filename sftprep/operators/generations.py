@@ -1,7 +1,11 @@
 """Logged model completions: decoding, outcomes and evaluation against references."""
 
+from collections import Counter
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sftprep.functions.text import trim_spaces, word_count
 from sftprep.functions.tokens import ByteVocab, decode_bytes
@@ -120,6 +124,13 @@ def evaluate_models(compared: DataFrame) -> DataFrame:
     )
 
 
+def latest_responses(decoded: DataFrame) -> DataFrame:
+    """The latest response of each model to each record; failed completions, which have none, don't count."""
+    return decoded.where(F.col("response").isNotNull()).groupBy("record_id", "model").agg(
+        F.max_by("response", F.struct("generated_at", "generation_id")).alias("response")
+    )
+
+
 def compare_before_after(decoded: DataFrame, untuned: str) -> DataFrame:
     """Each tuned model's latest response to a record beside that of the untuned model.
 
@@ -129,9 +140,7 @@ def compare_before_after(decoded: DataFrame, untuned: str) -> DataFrame:
     left out.  A task keeps one response for each record and model before
     anything is shuffled, so a record prompted very often stays small.
     """
-    latest = decoded.where(F.col("response").isNotNull()).groupBy("record_id", "model").agg(
-        F.max_by("response", F.struct("generated_at", "generation_id")).alias("response")
-    )
+    latest = latest_responses(decoded)
     is_untuned = F.col("model") == untuned
     sides = latest.groupBy("record_id").agg(
         F.max(F.when(is_untuned, F.col("response"))).alias("untuned_response"),
@@ -154,3 +163,39 @@ def pending_generations(prompts: DataFrame, logged: DataFrame) -> DataFrame:
     return wanted.join(tries, ["model", "record_id"], "left").where(~F.coalesce("completed", F.lit(False))).select(
         "model", "record_id", "prompt", F.coalesce("failed_attempts", F.lit(0)).alias("failed_attempts")
     )
+
+
+@F.pandas_udf(T.DoubleType())
+def word_overlap(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Twice the words two texts share, each as often as both have it, over the words of both; 0 without any."""
+
+    def score(a: str, b: str) -> float:
+        a, b = Counter(a.split()), Counter(b.split())
+        total = a.total() + b.total()
+        return 2 * (a & b).total() / total if total else 0.0
+
+    return pd.Series([score(a, b) for a, b in zip(left, right)], dtype=float)
+
+
+def compare_model_pairs(answers: DataFrame) -> DataFrame:
+    """For every two models that answered the same records, which comes closer to the references, by ``split``.
+
+    ``answers`` has one row for each record and model: ``record_id, split,
+    model, response, reference``, none null.  Each pair is listed both ways.
+    ``standard_error`` is that of the mean difference; null for one record.
+    """
+    scored = answers.select("record_id", "split", "model", word_overlap("response", "reference").alias("score"))
+    # A record has one entry for each model, so its pairs stay few.
+    sides = scored.groupBy("split", "record_id").agg(F.collect_list(F.struct("model", "score")).alias("sides"))
+    one = sides.select("split", "sides", F.explode("sides").alias("one"))
+    pairs = one.select("split", "one", F.explode("sides").alias("other")).where("one.model <> other.model")
+    ours, theirs = F.col("one.score"), F.col("other.score")
+    return pairs.groupBy("split", F.col("one.model").alias("model"), F.col("other.model").alias("rival")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(ours > theirs).alias("wins"),
+        F.count_if(ours < theirs).alias("losses"),
+        F.count_if(ours == theirs).alias("ties"),
+        F.avg(ours).alias("mean_score"),
+        F.avg(theirs).alias("rival_mean_score"),
+        (F.stddev_samp(ours - theirs) / F.sqrt(F.count(F.lit(1)))).alias("standard_error"),
+    )

@@ -11,12 +11,12 @@ Two tokenizers are supported:
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sftprep.functions.tokens import ByteVocab, encode_bytes, encoded_length
 from sftprep.functions.text import _col
-from sftprep.schema import MAX_SEQ_LEN
+from sftprep.schema import MAX_OUTPUT_WORDS, MAX_SEQ_LEN
 
 TOKEN_COLUMNS = ("input_ids", "n_tokens", "truncated")
 
@@ -111,3 +111,29 @@ def model_token_columns(text: Column, tokenizer: str, max_len: int = MAX_SEQ_LEN
             })
 
     return F.when(text.isNotNull(), encode(text))
+
+
+def length_caps(df: DataFrame, tokenizer: str, max_len: int = MAX_SEQ_LEN, always: tuple[int, ...] = (MAX_OUTPUT_WORDS,)) -> DataFrame:
+    """What every possible cap on ``output_len`` would keep, and how that agrees with the ``max_len`` tokens of a sequence.
+
+    ``df`` has ``output_len`` and the training ``text``.  One row for each
+    length that occurs and each in ``always``: ``kept`` rows at or below the
+    cap, ``kept_cut`` of them that do not fit, and ``dropped_fitting`` rows
+    above it that do.  A text of fewer bytes than ``max_len`` always fits a
+    byte-level tokenizer, so only longer ones are encoded.
+    """
+    text = F.col("text")
+    cut = model_token_columns(F.when(F.octet_length(text) >= max_len, text), tokenizer, max_len)["truncated"]
+    by_length = df.select("output_len", F.coalesce(cut, F.lit(False)).alias("cut")).groupBy("output_len").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("cut").alias("n_cut")
+    )
+    asked = df.sparkSession.range(1).select(F.explode(F.lit(list(always))).alias("output_len"), F.lit(0).alias("n"), F.lit(0).alias("n_cut"))
+    # From here on there is one row for each length.
+    caps = by_length.unionByName(asked).groupBy("output_len").agg(F.sum("n").alias("n"), F.sum("n_cut").alias("n_cut"))
+    up_to, all_rows = Window.orderBy("output_len"), Window.partitionBy()
+    kept, kept_cut = F.sum("n").over(up_to), F.sum("n_cut").over(up_to)
+    fitting = F.sum(F.col("n") - F.col("n_cut")).over(all_rows)
+    return caps.select(
+        F.col("output_len").alias("cap"), kept.alias("kept"), kept_cut.alias("kept_cut"),
+        (fitting - kept + kept_cut).alias("dropped_fitting"),
+    )

@@ -63,3 +63,10 @@ def pending_generations(spark: SparkSession, root: str) -> DataFrame:
     held_out = assign_splits_hash(prepared(spark, root)).where(F.col("split") == "test")
     prompts = gen.one_per_key(held_out.select("record_id", inference_prompt().alias("prompt")), "record_id")
     return gen.pending_generations(prompts, logged(spark, root))
+
+
+def compare_model_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """For every two models and each split of the records, which one's latest responses come closer to the references."""
+    latest = gen.latest_responses(gen.decode_generations(logged(spark, root), vocab(spark, root)))
+    references = gen.one_per_key(measured(spark, root).select("record_id", F.col("output").alias("reference")), "record_id")
+    return gen.compare_model_pairs(assign_splits_hash(latest.join(references, "record_id")))

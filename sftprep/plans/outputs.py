@@ -1,12 +1,15 @@
 """Jobs that write the job's outputs and read them back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sftprep.operators import prepare, stats
 from sftprep.operators import splits as split_ops
 from sftprep.operators import tokenize as tok
+from sftprep.plans import incremental
 from sftprep.plans.batch import prepare_dataset as run_prepare_dataset
 from sftprep.plans.records import prepared
+from sftprep.schema import OUTPUT_COLUMNS
 from sftprep.session import work_dir
 from sftprep.sources import outputs
 from sftprep.sources import records as rec
@@ -65,3 +68,12 @@ def build_finetune_dataset(spark: SparkSession, root: str) -> DataFrame:
     columns = ("text", *tok.TOKEN_COLUMNS)
     outputs.write_splits(coded, out, columns=columns)
     return outputs.read_splits(spark, out, columns=columns)
+
+
+def prepare_new_files(spark: SparkSession, root: str, first_until: str = "2026-01-01") -> DataFrame:
+    """The incremental job run twice, first on the files landed before a time, then on all; returns the dataset."""
+    out = work_dir(spark, "prepare_new_files")
+    files = read_table(spark, root, "record_files")
+    incremental.prepare_new_files(files.where(F.col("landed_at") < F.lit(first_until).cast("timestamp")), out)
+    incremental.prepare_new_files(files, out)
+    return incremental.read_dataset(spark, out).select("run", "split", *OUTPUT_COLUMNS)

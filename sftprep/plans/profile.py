@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sftprep.operators import stats
-from sftprep.plans.records import measured, prepared
+from sftprep.functions.prompts import inference_prompt
+from sftprep.operators import prepare, profiles, stats
+from sftprep.plans.records import measured, prepared, records
+from sftprep.session import work_dir
 
 
 def describe_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +36,11 @@ def eda_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate quartiles and tail percentiles of the three lengths, from bounded sketches."""
     return stats.approx_quantiles(prepared(spark, root))
+
+
+def report_from_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts, response lengths and distinct prompts, from one stored profile per day."""
+    path = work_dir(spark, "daily_profiles")
+    examples = prepare.prepare_records(records(spark, root, ("created_at", "instruction", "input", "output")))
+    profiles.daily_profiles(examples.withColumn("prompt", inference_prompt())).write.parquet(path)
+    return profiles.monthly_report(spark.read.parquet(path))

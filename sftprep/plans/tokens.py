@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from sftprep.functions.prompts import inference_prompt as _inference_prompt
 from sftprep.functions.tokens import ByteVocab, encode_bytes, load_byte_vocab
-from sftprep.operators import measure
+from sftprep.operators import clean, measure
 from sftprep.operators import splits as split_ops
 from sftprep.operators import tokenize as tok
+from sftprep.operators.epochs import write_training_epoch as write_epoch
 from sftprep.plans.records import prepared, records
 from sftprep.schema import END_MARKER
+from sftprep.session import work_dir
 from sftprep.sources.tables import read_table
 from sftprep.sources.tokenizers import read_tokenizer
 
@@ -78,3 +80,17 @@ def tokenize_model_vocab(spark: SparkSession, root: str) -> DataFrame:
     """Train-split training text encoded by the tuned model's own subword tokenizer."""
     tokenizer = read_tokenizer(read_table(spark, root, "tokenizer_json"))
     return tok.tokenize_with(_train_text(spark, root), tokenizer).select("record_id", *tok.TOKEN_COLUMNS)
+
+
+def write_training_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Token sequences of the train split, shuffled and written in batch order, then read back."""
+    path = work_dir(spark, "training_epoch")
+    write_epoch(_train_text(spark, root), read_tokenizer(read_table(spark, root, "tokenizer_json")), path)
+    return spark.read.parquet(path)
+
+
+def choose_length_cap(spark: SparkSession, root: str) -> DataFrame:
+    """Every possible cap on the response's words beside the 2048 tokens of a training sequence."""
+    cleaned = clean.clean_records(records(spark, root, ("instruction", "input", "output")))
+    rows = measure.training_text(measure.with_lengths(cleaned, cols=("output",)), END_MARKER).select("output_len", "text")
+    return tok.length_caps(rows, read_tokenizer(read_table(spark, root, "tokenizer_json")))

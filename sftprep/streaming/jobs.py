@@ -68,6 +68,16 @@ def stream_prepare_records(records: DataFrame, sink: str, checkpoint: str, **tri
     return append_to_files(prepare_records_stream(records), sink, checkpoint, **trigger)
 
 
+def stream_prepare_once(records: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Prepared examples of a source that delivers records repeatedly, each appended once.
+
+    The ids seen so far are kept in checkpointed state without expiry, so a copy
+    is recognised however late it comes.  For many millions of ids, set the
+    session's state store to RocksDB, which keeps them on disk.
+    """
+    return append_to_files(prepare_records_stream(records).dropDuplicates(["record_id"]), sink, checkpoint, **trigger)
+
+
 def stream_length_histogram(records: DataFrame, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Running instruction-length histogram of the prepared examples."""
     prepared = prepare.prepare_records(records)

@@ -131,15 +131,33 @@ def test_strict_personal_data_equals_plain_patterns(spark):
 
 
 def test_votes_separate_personal_data():
-    belief = personal_data.vote_posteriors({(1, 1, 1): 50, (1, 1, 0): 50, (-1, -1, 0): 80, (-1, 0, -1): 20, (0, 1, 1): 5})
-    assert belief[1, 1, 0] > 0.9 and belief[0, 1, 1] > 0.9 and belief[-1, -1, 0] < 0.1
+    counts = {(True, 1, 1, 1): 50, (True, -1, -1, 0): 80, (False, 1, 1, 1): 5, (False, 1, 0, -1): 9, (False, -1, 0, 0): 9}
+    odds = personal_data.vote_log_odds(counts)
+    assert set(odds) == {(1, 1, 1), (1, 0, -1), (-1, 0, 0)}
+    assert odds[1, 1, 1] > 3 and odds[1, 0, -1] < 1 and odds[-1, 0, 0] < -1
+    assert personal_data.vote_log_odds({}) == {}
+
+
+# Made-up loose matches, and whether they are personal data.
+LOOSE = {
+    "write to jane.doe [at] example [dot] com soon": "jane.doe [at] example [dot] com",
+    "jane.doe (at) example.com": "jane.doe (at) example.com",
+    "call 555-123-4567": "555-123-4567",
+    "phone (555) 555-2485 today": "(555) 555-2485",
+    "order 555-123-4567 shipped": None,
+    "invoice 212-555-0199": None,
+    "meet me (at) noon.today1": None,
+    "part 12345 1234 12345": None,
+    "nothing here": None,
+}
 
 
-def test_loose_numbers_are_found_beside_words_that_speak_for_them(spark):
-    sure = [f"call +1 (555) 555-{1000 + i}" for i in range(60)] + [f"version 999.{i}.1.1" for i in range(60)]
-    docs = table(spark, sure + ["please phone (555) 555-2485 today", "nothing here"])
-    found = by_id(personal_data.find_personal_data(docs))
-    assert [s["kind"] for s in found[121]["spans"]] == ["phone"] and found[122]["spans"] == []
+@pytest.mark.parametrize("n", [0, 200])
+def test_loose_matches_are_judged_beside_strict_ones(spark, n):
+    sure = [f"user{i}@mail{i}.org" for i in range(n)] + [f"call +1 (555) 555-{1000 + i}" for i in range(n)]
+    found = by_id(personal_data.find_personal_data(table(spark, list(LOOSE) + sure)))
+    got = [[s["value"] for s in found[i]["spans"]] for i in range(1, len(LOOSE) + 1)]
+    assert got == [[value] if value else [] for value in LOOSE.values()]
 
 
 def test_near_duplicate_texts(spark):

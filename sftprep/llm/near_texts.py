@@ -123,11 +123,12 @@ def likely_groups(texts: DataFrame, similarity: float, hashes: int) -> DataFrame
     Sketches count as alike down to four standard deviations below ``similarity``.
     """
     least = similarity - 4 * math.sqrt(similarity * (1 - similarity) / hashes)
-    banded = texts.select("node", "sketch", F.explode("bands").alias("band"))
+    banded = texts.select("node", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "shared_bands")
     batches = shared.agg(F.sum("count")).first()[0] or 0
     parts = F.ceil(F.col("count") / BAND_BLOCK).cast("int")
-    placed = banded.join(shared, "band").select(
+    # Most bands hold one text; sketches go only where there are more.
+    placed = banded.join(shared, "band").join(texts.select("node", "sketch"), "node").select(
         "band", "node", "sketch", F.pmod(F.xxhash64("node"), parts).cast("int").alias("block"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
     ).select("band", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "node", "sketch")

@@ -30,6 +30,11 @@ def open_index(spark: SparkSession, path: str, buckets: int = BUCKETS) -> str:
     return name
 
 
+def close_index(spark: SparkSession, index: str) -> None:
+    """Take the index out of the session's catalog; its files stay, and ``open_index`` finds them again."""
+    spark.sql(f"DROP TABLE {index}")
+
+
 def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add a batch to the index and say which of its documents stay.
 

@@ -49,8 +49,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words taken from each document when the sources are mixed to weights 5, 2 and 1 in turn."""
     docs = documents(spark, root, "doc_id", "source", "text")
-    sizes = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "document_sizes")
-    mixed = mixture.mix_sources(sizes, mixture.cycled_weights(sizes, SOURCE_WEIGHTS))
+    size, text_key = count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key")
+    sizes = stored(docs.select("doc_id", "source", size, text_key), "document_sizes")
+    mixed = mixture.mix_sources(sizes, mixture.cycled_weights(sizes, SOURCE_WEIGHTS), id_cols=("doc_id", "text_key"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -64,6 +65,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document, the one that stays for its text, from a new index over the whole table."""
     index = exact_copies.open_index(spark, work_dir(spark, "digest_index"))
     found = exact_copies.deduplicate(documents(spark, root, "doc_id", "text"), index)
+    exact_copies.close_index(spark, index)
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

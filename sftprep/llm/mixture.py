@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, size_col: str = "size", source_col: str = "source",
-                id_col: str = "doc_id", max_epochs: int = MAX_EPOCHS, seed: int = 42) -> DataFrame:
+                id_cols: tuple[str, ...] = ("doc_id",), max_epochs: int = MAX_EPOCHS, seed: int = 42) -> DataFrame:
     """Say how much of each document a mixture of the sources takes.
 
     ``weights`` has one row per source: ``source`` (may be null) and a
@@ -65,12 +65,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_col: str = "size", sou
     size, and adds up to the source's target, rounded down: the document at
     which the budget ends is taken in part.  A null size counts as 0.
 
-    The order depends on ``seed`` and the ids alone, so reruns agree; rows
-    with equal ids are ordered by size.  Only the list of sources, one row
-    each, is ever handled by a single task.
+    The order depends on ``seed`` and ``id_cols`` alone, so reruns agree; rows
+    with equal ids are ordered by size.  Where many rows may lack an id, name
+    a column with their text or its hash as well, so that they are spread too.
+    Only the list of sources, one row each, is ever handled by a single task.
     """
     size = F.coalesce(F.col(size_col), F.lit(0)).cast("long")
-    key = F.xxhash64(F.lit(seed), F.col(id_col))
+    key = F.xxhash64(F.lit(seed), *id_cols)
     ranges = [*SOURCE, "_mix_range"]
     keyed = docs.drop("source_size", "target", "taken").withColumns(
         _source_key(F.col(source_col))
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size_col: str = "size", sou
     earlier = Window.partitionBy(*SOURCE).orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(*ranges, F.coalesce(F.sum("_mix_part").over(earlier), F.lit(0)).alias("_mix_start"))
 
-    inside = Window.partitionBy(*ranges).orderBy("_mix_key", F.col(id_col), "_mix_size")
+    inside = Window.partitionBy(*ranges).orderBy("_mix_key", "_mix_size")
     ahead = F.sum("_mix_size").over(inside.rowsBetween(Window.unboundedPreceding, -1))
     budget = F.floor("target")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)

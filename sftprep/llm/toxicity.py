@@ -12,9 +12,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sftprep.llm.storage import stored
 from sftprep.llm.textbytes import chunks, hash_words, text_bytes, word_starts
 from sftprep.llm.words import in_sample
 
@@ -119,10 +120,9 @@ def probability(link: Link, row: np.ndarray, feature: np.ndarray, earlier: np.nd
     return sigmoid(np.bincount(row[known], link.weights[where[known]], len(earlier)) + earlier @ link.earlier + link.bias)
 
 
-def fit_chain(categories: list[str], row: np.ndarray, feature: np.ndarray, labels: np.ndarray) -> list[Link]:
-    """Fit the chain; ``labels`` has a column of 0 and 1 for each category."""
+def fit_chain(categories: list[str], row: np.ndarray, feature: np.ndarray, labels: np.ndarray, fold: np.ndarray) -> list[Link]:
+    """Fit the chain; ``labels`` has a column of 0 and 1 for each category, ``fold`` a number below ``FOLDS`` for each row."""
     chain, earlier = [], np.zeros((len(labels), 0))
-    fold = np.arange(len(labels)) % FOLDS
     for k, category in enumerate(categories):
         y = labels[:, k].astype(np.float64)
         chain.append(fit_link(category, row, feature, earlier, y))
@@ -138,6 +138,40 @@ def fit_chain(categories: list[str], row: np.ndarray, feature: np.ndarray, label
     return chain
 
 
+def offered_features(sample: DataFrame, categories: int, most: int = OFFERED) -> list[int]:
+    """The features that ``telling_features`` would find for any model of the chain, from ``fold, labels, features``.
+
+    A model learns from all rows or, for out-of-fold predictions, from all but
+    one fold.  Features are counted by fold where the texts are, and only the
+    best of each model leave Spark, however long the texts.
+    """
+    folds = range(FOLDS)
+    label = [F.get("labels", F.lit(k)) for k in range(categories)]
+    sizes = {r["fold"]: r for r in sample.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.array(*map(F.sum, label)).alias("hits")).collect()}
+    single = sample.select("fold", "labels", F.explode("features").alias("feature"))
+    counts = single.groupBy("feature").agg(
+        *[F.count_if(F.col("fold") == f).alias(f"seen_{f}") for f in folds],
+        *[F.count_if((F.col("fold") == f) & (label[k] == 1)).alias(f"hits_{f}_{k}") for f in folds for k in range(categories)],
+    )
+
+    def score(k: int, learned: list[int]) -> Column:
+        n = float(sum(sizes[f]["n"] for f in learned if f in sizes))
+        positive = float(sum(sizes[f]["hits"][k] for f in learned if f in sizes))
+        seen = sum(F.col(f"seen_{f}") for f in learned).cast("double")
+        hits = sum(F.col(f"hits_{f}_{k}") for f in learned).cast("double")
+        spread = seen * (F.lit(n) - seen) * positive * (n - positive)
+        gap = F.lit(n) * hits - seen * positive
+        return F.when((seen > 2) & (spread > 0), F.lit(n) * (gap * gap) / spread)
+
+    models = [(k, list(folds)) for k in range(categories)]
+    models += [(k, [f for f in folds if f != unseen]) for k in range(categories - 1) for unseen in folds]
+    scores = F.array(*[F.struct(F.lit(i).alias("model"), score(*m).alias("score")) for i, m in enumerate(models)])
+    # Hashes are ordered as unsigned numbers, as they are where the models are fitted.
+    best = Window.partitionBy("model").orderBy(F.desc("score"), F.col("feature") < 0, "feature")
+    scored = counts.select("feature", F.inline(scores)).where("score > 0")
+    return [r[0] for r in scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= most).select("feature").distinct().collect()]
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], id_col: str = "doc_id",
                    text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> list[Link]:
     """Learn the chain from a bounded sample of labelled documents.
@@ -166,15 +200,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: tuple[str, ..
         return pa.array(out, pa.list_(pa.int64()))
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(chosen, "id").select("id", *categories, distinct_features("text").alias("features")).toArrow()
-    sample = sample.sort_by("id").combine_chunks()
-    y = np.column_stack([sample[c].to_numpy() for c in categories])
+    sample = stored(
+        texts.join(chosen, "id").select(
+            "id", F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int").alias("fold"), F.array(*categories).alias("labels"),
+            distinct_features("text").alias("features"),
+        ),
+        "labelled_features",
+    )
+    offered = F.array(*[F.lit(f).cast("long") for f in offered_features(sample, len(categories))]).cast("array<bigint>")
+    known = sample.select("id", "fold", "labels", F.array_intersect("features", offered).alias("features")).toArrow()
+    known = known.sort_by("id").combine_chunks()
+    if not len(known):
+        return []
+    y = np.array(known["labels"].to_pylist())
     positive = y[:, -1].sum()
     if not 0 < positive < len(y):
         return []
-    lists = sample["features"].chunk(0)
+    lists = known["features"].chunk(0)
     row = np.repeat(np.arange(len(y)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    chain = fit_chain(list(categories), row, lists.flatten().to_numpy().view(np.uint64), y)
+    feature = lists.flatten().to_numpy().view(np.uint64)
+    chain = fit_chain(list(categories), row, feature, y, known["fold"].to_numpy())
     shift = np.log(counts[1] / counts[0]) - np.log(positive / (len(y) - positive))
     return [*chain[:-1], chain[-1]._replace(bias=chain[-1].bias + float(shift))]
 

@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ ODD = [None, "", " ", "\n", "a  b", "a\tb", "a b", "ä" * 3, "word " * 30_000, "
 
 
 def test_exact_copies_over_two_batches(spark):
-    index = exact_copies.open_index(spark, work_dir(spark, "test_index"), buckets=4)
+    path = work_dir(spark, "test_index")
+    index = exact_copies.open_index(spark, path, buckets=4)
     first = by_id(exact_copies.deduplicate(table(spark, ODD), index))
     groups = defaultdict(list)
     for i, text in enumerate(ODD, 1):
@@ -41,6 +43,10 @@ def test_exact_copies_over_two_batches(spark):
         for i in ids:
             assert (first[i]["keep_id"], first[i]["group_size"], first[i]["kept"]) == (ids[0], len(ids), i == ids[0])
             assert bytes(first[i]["digest"]).hex() == hashlib.sha256(text.encode()).hexdigest()
+    # A later session finds the index by its folder alone.
+    exact_copies.close_index(spark, index)
+    assert not spark.catalog.tableExists(index)
+    assert exact_copies.open_index(spark.newSession(), path, buckets=4) == index
     later = table(spark, ["a b", "new", "new"]).withColumn("doc_id", F.col("doc_id") + 100)
     second = by_id(exact_copies.deduplicate(later, index))
     assert [(second[i]["keep_id"], second[i]["kept"]) for i in (101, 102, 103)] == [(5, False), (102, True), (102, False)]
@@ -272,6 +278,33 @@ def test_languages(spark):
     assert docs.select(languages.language_of(F.col("text"), None)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_features_offered_to_the_toxicity_models(spark):
+    random = np.random.default_rng(1)
+    labels, fold = random.integers(0, 2, (90, 2)), random.integers(0, 3, 90)
+    features = [np.unique(random.integers(0, 40, 12)) * 0x0765432101234567 for _ in labels]
+    features = [np.append(f, 77 + y[0]).astype(np.int64) for f, y in zip(features, labels)]
+    sample = spark.createDataFrame(
+        [(int(f), y.tolist(), x.tolist()) for f, y, x in zip(fold, labels, features)], "fold int, labels array<int>, features array<bigint>"
+    )
+    want = set()
+    for category, unseen in [(0, None), (1, None), (0, 0), (0, 1), (0, 2)]:
+        learned = np.flatnonzero(fold != unseen) if unseen is not None else np.arange(90)
+        row = np.repeat(np.arange(len(learned)), [len(features[i]) for i in learned])
+        feature = np.concatenate([features[i] for i in learned]).view(np.uint64)
+        want |= set(toxicity.telling_features(row, feature, labels[learned, category].astype(float), 5).view(np.int64).tolist())
+    found = toxicity.offered_features(sample, 2, 5)
+    assert len(found) == len(set(found)) and set(found) == want and {77, 78} <= want
+
+
+def test_mixture_spreads_rows_without_id(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("a").alias("source"),
+                                    F.lit(2).alias("size"), F.col("id").alias("text_key"))
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    mixed = mixture.mix_sources(docs, weights, id_cols=("doc_id", "text_key"), max_epochs=1)
+    assert mixed.select(F.sum("taken")).first()[0] == 6000
+    assert "range" not in " ".join(mixed.columns) and mixed.count() == 3000
+
+
 def test_toxicity(spark):
     # "grr" words stand for insults.
     texts = [" ".join(f"w{(i * 7 + j * j) % 50}" for j in range(40)) + (f" Grrr{i % 9}!" if i % 4 == 0 else "") for i in range(400)]

@@ -32,17 +32,32 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _documents(repeated_lines.drop_repeated_lines(docs))
 
 
+def _text_ids(docs: DataFrame) -> DataFrame:
+    """Add ``text_id``: the document's id, or a number of its own where an id stands for several texts.
+
+    The text that sorts first by its hash keeps the id; the others get numbers
+    beyond ordinary ids, so that groups go on to keep the smallest real id.
+    """
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    first = docs.groupBy("doc_id").agg(F.min(text_hash).alias("first"), F.max(text_hash).alias("last"))
+    shared = stored(first.where("doc_id IS NOT NULL AND first <> last").select("doc_id", "first"), "shared_ids")
+    other = F.shiftrightunsigned(F.xxhash64("doc_id", text_hash), 2) + (1 << 62)
+    text_id = F.when(F.col("first") != text_hash, other).otherwise(F.col("doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn("text_id", text_id).drop("first")
+
+
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and one row of those that repeat an id."""
-    kept = near_texts.near_duplicate_texts(docs).where("kept").select("doc_id").distinct()
+    """One document of each group of near-duplicates; rows without id stay, and different texts under one id count apart."""
+    named = _text_ids(docs)
+    kept = near_texts.near_duplicate_texts(named, id_col="text_id").where("kept").select(F.col("doc_id").alias("text_id")).distinct()
     unnamed = docs.where(F.col("doc_id").isNull())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(unnamed).select(*COLUMNS)
+    return named.join(kept, "text_id", "left_semi").dropDuplicates(["text_id"]).select(*COLUMNS).union(unnamed.select(*COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixture by source weights: documents as often as they are taken; those without words have nothing to give."""
     sized = docs.withColumn("size", count_words(F.col("text")))
-    mixed = mixture.mix_sources(sized, mixture.cycled_weights(docs, jobs.SOURCE_WEIGHTS))
+    mixed = mixture.mix_sources(sized, mixture.cycled_weights(docs, jobs.SOURCE_WEIGHTS), id_cols=("doc_id", "text"))
     return _documents(mixture.take_mixture(mixed))
 
 

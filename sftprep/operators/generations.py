@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,3 +200,33 @@ def compare_model_pairs(answers: DataFrame) -> DataFrame:
         F.avg(theirs).alias("rival_mean_score"),
         (F.stddev_samp(ours - theirs) / F.sqrt(F.count(F.lit(1)))).alias("standard_error"),
     )
+
+
+def fit_strengths(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Strengths of the models of one split, from ``compare_model_pairs`` rows, with ranks from 1."""
+    names = sorted(set(pairs["model"]))
+    place = {name: i for i, name in enumerate(names)}
+    won, met = np.zeros(len(names)), np.zeros((len(names), len(names)))
+    for row in pairs.itertuples():
+        # One drawn comparison more for each pair keeps the strength of a model that always wins finite.
+        won[place[row.model]] += row.wins + (row.ties + 1) / 2
+        met[place[row.model], place[row.rival]] = row.records + 1
+    strength, before = np.ones(len(names)), np.zeros(len(names))
+    while np.abs(strength - before).max() > 1e-12 * strength.max():
+        before = strength
+        strength = won / (met / (before[:, None] + before[None, :])).sum(axis=1)
+        strength = strength / np.exp(np.log(strength).mean())
+    found = pd.DataFrame({"split": pairs["split"].iloc[0], "model": names, "strength": np.log(strength)})
+    return found.assign(rank=found["strength"].round(9).rank(method="min", ascending=False).astype(int))
+
+
+def rank_models(pairs: DataFrame) -> DataFrame:
+    """One order of the models in each split that fits all their pairwise comparisons best.
+
+    ``pairs`` are rows of ``compare_model_pairs``.  A model beats another with
+    probability ``1 / (1 + exp(other strength - its strength))``; a tie counts
+    half for each.  The strengths of a split add up to 0.  Models need not have
+    answered the same records, as long as rivals link them.  A task handles the
+    pairs of one split, a row for every two models.
+    """
+    return pairs.groupBy("split").applyInPandas(fit_strengths, "split string, model string, strength double, rank int")

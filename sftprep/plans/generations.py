@@ -70,3 +70,8 @@ def compare_model_pairs(spark: SparkSession, root: str) -> DataFrame:
     latest = gen.latest_responses(gen.decode_generations(logged(spark, root), vocab(spark, root)))
     references = gen.one_per_key(measured(spark, root).select("record_id", F.col("output").alias("reference")), "record_id")
     return gen.compare_model_pairs(assign_splits_hash(latest.join(references, "record_id")))
+
+
+def rank_models(spark: SparkSession, root: str) -> DataFrame:
+    """The models in order of strength in each split of the records, fitted to all pairwise comparisons."""
+    return gen.rank_models(compare_model_pairs(spark, root))

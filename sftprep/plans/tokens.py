@@ -9,6 +9,7 @@ from sftprep.operators import clean, measure
 from sftprep.operators import splits as split_ops
 from sftprep.operators import tokenize as tok
 from sftprep.operators.epochs import write_training_epoch as write_epoch
+from sftprep.operators.packing import write_packed_sequences
 from sftprep.plans.records import prepared, records
 from sftprep.schema import END_MARKER
 from sftprep.session import work_dir
@@ -89,6 +90,13 @@ def write_training_epoch(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Token sequences of the train split, packed into blocks of at most 2048 tokens, written and read back."""
+    path = work_dir(spark, "packed_sequences")
+    write_packed_sequences(_train_text(spark, root), read_tokenizer(read_table(spark, root, "tokenizer_json")), path)
+    return spark.read.parquet(path)
+
+
 def choose_length_cap(spark: SparkSession, root: str) -> DataFrame:
     """Every possible cap on the response's words beside the 2048 tokens of a training sequence."""
     cleaned = clean.clean_records(records(spark, root, ("instruction", "input", "output")))

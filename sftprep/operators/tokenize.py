@@ -5,20 +5,24 @@ Two tokenizers are supported:
 * a byte-level vocabulary table, applied with native expressions
   (``sftprep.functions.tokens``);
 * any serialized ``tokenizers`` tokenizer, such as the tuned model's own,
-  applied by an iterator Pandas UDF that loads it once per task.
+  applied by an iterator Arrow UDF that loads it once per task.
 """
 
+import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sftprep.functions.tokens import ByteVocab, encode_bytes, encoded_length
 from sftprep.functions.text import _col
+from sftprep.llm.textbytes import chunks
 from sftprep.schema import MAX_OUTPUT_WORDS, MAX_SEQ_LEN
 
 TOKEN_COLUMNS = ("input_ids", "n_tokens", "truncated")
+# Bytes of text that a tokenizer encodes at once; its results take about a hundred times as much.
+ENCODED_BYTES = 1 << 18
 
 
 def byte_token_columns(text, vocab: ByteVocab, max_len: int | None = MAX_SEQ_LEN) -> dict:
@@ -88,27 +92,37 @@ def token_quantiles(df: DataFrame, col: str = "full_tokens", qs=(0.5, 0.9, 0.95,
     return wide.select(F.inline(F.array(*entries)))
 
 
+def encode_in_pieces(texts: pa.Array, model, max_len: int) -> Iterator[pa.Array]:
+    """The texts' ``input_ids``, ``n_tokens`` and ``truncated``, a few texts at a time.
+
+    What a tokenizer returns takes far more memory than the text, so it never gets a whole batch.
+    """
+    for piece in chunks(texts, ENCODED_BYTES):
+        ids = [c.ids for c in model.encode_batch_fast(piece.to_pylist(), add_special_tokens=False)]
+        columns = [
+            pa.array([i[:max_len] for i in ids], pa.list_(pa.int32())),
+            pa.array([min(len(i), max_len) for i in ids], pa.int32()),
+            pa.array([len(i) > max_len for i in ids], pa.bool_()),
+        ]
+        yield pa.StructArray.from_arrays(columns, list(TOKEN_COLUMNS))
+
+
 def model_token_columns(text: Column, tokenizer: str, max_len: int = MAX_SEQ_LEN) -> Column:
     """Struct of ``input_ids``, ``n_tokens`` and ``truncated`` from a tokenizer's JSON text; null for null text.
 
-    Each task loads the tokenizer once and encodes whole texts batch by batch.
+    Each task loads the tokenizer once and encodes whole texts.
     """
 
-    @F.pandas_udf("input_ids array<int>, n_tokens int, truncated boolean")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<input_ids: array<int>, n_tokens: int, truncated: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_str(tokenizer)
         model.no_truncation()
         model.no_padding()
         for texts in batches:
-            coded = model.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-            sizes = pd.Series([len(c.ids) for c in coded], dtype="Int32")
-            yield pd.DataFrame({
-                "input_ids": pd.Series([c.ids[:max_len] for c in coded], dtype=object),
-                "n_tokens": sizes.clip(upper=max_len),
-                "truncated": sizes > max_len,
-            })
+            yield from encode_in_pieces(texts, model, max_len)
 
     return F.when(text.isNotNull(), encode(text))
 

@@ -1,5 +1,8 @@
 """Byte-level tokens: encoding, decoding, round trips and the subword tokenizer path."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,6 +103,21 @@ def test_model_tokenizer_decodes_to_the_text_and_caps(spark):
     assert got == [(1, True), (0, False), (None, None)]
 
 
+def test_tokenizer_never_gets_a_whole_batch():
+    given = []
+
+    def encode(texts, add_special_tokens):
+        given.append(sum(map(len, texts)))
+        return [SimpleNamespace(ids=[ord(c) for c in t]) for t in texts]
+
+    texts = ["ab" * 1000, None, "", "c" * 5] * 500 + ["d" * 400_000]
+    pieces = list(tok.encode_in_pieces(pa.array(texts), SimpleNamespace(encode_batch_fast=encode), 3))
+    assert sorted(given)[-1] == 400_000 and sorted(given)[-2] <= tok.ENCODED_BYTES
+    rows = pa.chunked_array(pieces).to_pylist()
+    assert [r["input_ids"] for r in rows] == [[ord(c) for c in (t or "")[:3]] for t in texts]
+    assert [(r["n_tokens"], r["truncated"]) for r in rows] == [(min(len(t or ""), 3), len(t or "") > 3) for t in texts]
+
+
 def test_approx_token_quantiles_within_rank_bounds(spark):
     root = data_dir("sf0.01")
     lengths = sorted(r.full_tokens for r in tokens._training_sequences(spark, root).where("text is not null").collect())

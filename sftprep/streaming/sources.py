@@ -41,6 +41,10 @@ def landed_file_stream(
     Files are taken in modification-time order.  ``maxFileAge`` is lifted so
     that a file landing late, with an older time than files already read,
     is still picked up.  ``file_path`` is relative to ``base`` when given.
+
+    Spark lists each batch's files again, with a task for each.  For batches of
+    many thousand files, lower the session's
+    ``spark.sql.sources.parallelPartitionDiscovery.parallelism``.
     """
     reader = (
         spark.readStream.format("binaryFile")

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -250,6 +251,23 @@ def test_unigram_counts_equal_the_library(spark, tokenizers_folder, spells_bytes
         assert found[i]["n"] == (len(library.encode(whole, add_special_tokens=False).ids) if text else 0), text
 
 
+def test_words_are_counted_once_for_many_batches(monkeypatch):
+    counted = []
+
+    def count(word):
+        counted.append(word)
+        return len(word)
+
+    def totals():
+        batches = iter([pa.array(["ab c", None] * 1500), pa.array(["c ab", ""])])
+        return [n for found in token_counts.count_in_batches(batches, re.compile("▁[^▁]*"), count) for n in found.to_pylist()]
+
+    assert totals() == [5, 0] * 1501
+    assert sorted(counted) == ["▁ab", "▁c"]
+    monkeypatch.setattr(token_counts, "REMEMBERED", 4)
+    assert totals() == [5, 0] * 1501
+
+
 # A few made-up sentences of each language.
 SPOKEN = {
     "en": "the house and the garden were there when they thought of this with that other thing",

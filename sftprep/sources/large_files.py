@@ -114,8 +114,9 @@ def parse_large_files(pieces: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
         files = files.withColumn("fails", F.when(F.col("fails"), stop.cast("boolean")).otherwise(F.lit(False)))
     is_first = F.col("element") == 0
     found = F.when(F.col("fails"), rec.empty_record()).otherwise(F.col("records"))
+    # There is one row for each file, and all elements of a file would meet in one task if both sides were dealt by it.
     # An empty array keeps one row, without a record.
-    rows = elements.drop("reason").join(files, "file_path").where(
+    rows = elements.drop("reason").join(F.broadcast(files), "file_path").where(
         F.when(F.col("fails"), is_first).otherwise((F.col("element") < F.col("end")) | is_first)
     )
     return rows.select("file_path", "file_reason", "element", F.explode_outer(found).alias("record")).select(

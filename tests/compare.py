@@ -8,7 +8,7 @@ import duckdb
 
 from sftprep.plans import sql as reference_sql
 
-TABLES = ("instruction_records", "record_files", "generations", "token_vocab")
+TABLES = ("instruction_records", "record_files", "generations", "token_vocab", "embeddings")
 
 
 def data_dir(name: str) -> str:
